@@ -22,8 +22,11 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# On reading, an unquoted empty field is NULL and a quoted "" is the empty
+# string; the NUL null marker (never written for a value) keeps them apart.
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
