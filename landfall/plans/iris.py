@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.labels import canonical_species
+from landfall.functions.labels import IRIS_SPECIES, canonical_species
 from landfall.functions.text import trim_whitespace
 from landfall.functions.timestamps import (
     compact_stamp, iso_text, spaced_text, utc_date)
+from landfall.operators.kmeans import kmeans
 from landfall.operators.numbering import with_row_number
 from landfall.sources.tables import read_table
 
@@ -101,6 +102,78 @@ def quartiles(samples: DataFrame) -> DataFrame:
                     F.col("_q")[2].alias("q3")))
 
 
+def complete_points(samples: DataFrame) -> DataFrame:
+    """Samples with all four measurements present."""
+    cond = F.lit(True)
+    for m in MEASUREMENTS:
+        cond = cond & F.col(m).isNotNull()
+    return samples.where(cond)
+
+
+def species_clusters(samples: DataFrame, max_rounds: int = 50) -> DataFrame:
+    """k-means into three clusters, started from the labeled species means.
+
+    Returns ``sample_id`` and ``cluster``, the species name of the centre the
+    sample ends nearest to.
+    """
+    points = complete_points(samples).select(
+        "sample_id", *MEASUREMENTS, canonical_species(F.col("species")).alias("_species"))
+    means = {r["_species"]: [r[m] for m in MEASUREMENTS]
+             for r in points.where(F.col("_species").isin(IRIS_SPECIES))
+             .groupBy("_species").agg(*[F.avg(m).alias(m) for m in MEASUREMENTS]).collect()}
+    missing = [s for s in IRIS_SPECIES if s not in means]
+    if missing:
+        raise ValueError(f"no labeled points for {missing}")
+    _, assigned = kmeans(points, MEASUREMENTS, [means[s] for s in IRIS_SPECIES], max_rounds)
+    names = F.element_at(F.array(*[F.lit(s) for s in IRIS_SPECIES]), F.col("cluster") + 1)
+    return assigned.select("sample_id", names.alias("cluster"))
+
+
+def _model_features(samples: DataFrame) -> DataFrame:
+    # Measurements above the plausible range were recorded in mm, and a
+    # negative width is a sign slip: bring both back to cm before learning.
+    in_mm = F.greatest(*[F.col(m) > MAX_PLAUSIBLE_CM for m in MEASUREMENTS])
+    cleaned = samples
+    for m in MEASUREMENTS:
+        cleaned = cleaned.withColumn(
+            f"_{m}", F.abs(F.when(in_mm, F.col(m) / 10.0).otherwise(F.col(m))))
+    return cleaned
+
+
+def species_classifier(samples: DataFrame, holdout_modulus: int = 10) -> DataFrame:
+    """Learn species from labeled samples; predict unlabeled and held-out ones.
+
+    Labeled samples with ``sample_id % holdout_modulus == 0`` are held out
+    and never trained on.  A multinomial logistic regression (Spark ML,
+    trained with distributed aggregation) predicts one of the three species.
+    Returns ``sample_id, held_out, predicted``.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    points = _model_features(complete_points(samples)).withColumn(
+        "_species", canonical_species(F.col("species")))
+    labeled = F.col("_species").isin(IRIS_SPECIES)
+    label_index = F.array_position(F.array(*[F.lit(s) for s in IRIS_SPECIES]),
+                                   F.col("_species")) - 1
+    points = (points.withColumn("_labeled", F.coalesce(labeled, F.lit(False)))
+              .withColumn("held_out", F.col("_labeled")
+                          & (F.col("sample_id") % holdout_modulus == 0))
+              .withColumn("label", F.when(F.col("_labeled"), label_index.cast("double"))))
+    assembler = VectorAssembler(inputCols=[f"_{m}" for m in MEASUREMENTS], outputCol="_raw")
+    scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
+    assembled = assembler.transform(points)
+    train = assembled.where(F.col("_labeled") & ~F.col("held_out"))
+    scaler_model = scaler.fit(train)
+    model = LogisticRegression(family="multinomial", maxIter=200, regParam=1e-4) \
+        .fit(scaler_model.transform(train))
+    scored = model.transform(scaler_model.transform(
+        assembled.where(~F.col("_labeled") | F.col("held_out"))))
+    names = F.element_at(F.array(*[F.lit(s) for s in IRIS_SPECIES]),
+                         F.col("prediction").cast("int") + 1)
+    return scored.select("sample_id", "held_out", names.alias("predicted"))
+
+
 # --------------------------------------------------------------------------
 # Queries over a folder of tables
 # --------------------------------------------------------------------------
@@ -139,3 +212,11 @@ def iris_global_row_number(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def iris_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quartiles(_samples(spark, tables_dir))
+
+
+def iris_kmeans_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return species_clusters(_samples(spark, tables_dir))
+
+
+def iris_species_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return species_classifier(_samples(spark, tables_dir))
