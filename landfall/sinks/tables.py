@@ -60,6 +60,8 @@ def replace_table(df: DataFrame, table: str) -> int:
         spark.sql(f"DROP TABLE {retired}")
     else:
         spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+    # Cached file listings of the old table must not outlive the swap.
+    spark.catalog.refreshTable(table)
     return int(obs.get["rows"])
 
 
@@ -83,3 +85,26 @@ def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
 def table_row_count(spark: SparkSession, table: str) -> int:
     """The table's total rows."""
     return int(spark.table(table).agg(F.count(F.lit(1))).first()[0])
+
+
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as partition ``batch_id`` of ``table``.
+
+    The partition is overwritten, not appended to, so replaying a batch after
+    a failure leaves exactly one copy of its rows.  The table is created,
+    partitioned by ``batch_id``, on first use.
+    """
+    spark = df.sparkSession
+    if not table_exists(spark, table):
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+            .write.partitionBy("batch_id").saveAsTable(table)
+        return
+    columns = [c for c in spark.table(table).columns if c != "batch_id"]
+    view = f"batch_rows_{uuid.uuid4().hex[:12]}"
+    df.select(*columns).createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch_id = {int(batch_id)}) "
+                  f"SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+    spark.catalog.refreshTable(table)
