@@ -297,6 +297,68 @@ def audited_ingest(lines: DataFrame, passengers_table: str, reject_table: str,
     return spark.table(audit_table).where(F.col("timestamp") == run_ts_literal(run_ts))
 
 
+def run_key(run_ts: dt.datetime) -> str:
+    """The partition value of one ingest run: its compact UTC stamp."""
+    return utc_run_ts(run_ts).strftime("%Y%m%d_%H%M%S_%f")
+
+
+def write_run_partition(df: DataFrame, table: str, key: str) -> None:
+    """Write ``df`` as partition ``ingest_run = key`` of ``table``, replacing it.
+
+    Creates the table, partitioned by ``ingest_run``, on first use.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        df.withColumn("ingest_run", F.lit(key)).write.partitionBy("ingest_run").saveAsTable(table)
+        return
+    columns = [c for c in spark.table(table).columns if c != "ingest_run"]
+    view = f"ingest_rows_{key}"
+    df.select(*columns).createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (ingest_run = '{key}') "
+                  f"SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+    spark.catalog.refreshTable(table)
+
+
+def audited_ingest_once(lines: DataFrame, passengers_table: str, reject_table: str,
+                        audit_table: str, run_ts: dt.datetime) -> DataFrame:
+    """The audited ingest, safe to retry with the same ``run_ts`` after a failure.
+
+    Valid rows and rejects are written as the run's own ``ingest_run``
+    partition, so a retry replaces whatever a failed attempt left.  The audit
+    rows are written last and act as the run's commit record: when they are
+    present the run is complete and a retry writes nothing.  The tables end
+    as after one clean run, whatever step the failed attempt reached.
+    """
+    spark = lines.sparkSession
+    run_ts = utc_run_ts(run_ts)
+    stamp = run_ts_literal(run_ts)
+    if spark.catalog.tableExists(audit_table) and \
+            spark.table(audit_table).where(F.col("timestamp") == stamp).limit(1).count():
+        return spark.table(audit_table).where(F.col("timestamp") == stamp)
+    key = run_key(run_ts)
+    parsed = parse_lines(distinct_lines(lines)).persist()
+    try:
+        data = parsed.where(F.col("line_no") > 1)
+        write_run_partition(data.where("valid").select("pclass", "Sex", "TotalPassengers"),
+                            passengers_table, key)
+        write_run_partition(data.where(~F.col("valid"))
+                            .select(*LINE_KEY, F.col("text").alias("line"), "reason"),
+                            reject_table, key)
+        is_data = F.col("line_no") > 1
+        audit = (parsed.groupBy("file_name").agg(
+                    F.count_if(is_data & F.col("valid")).alias("success"),
+                    F.count_if(is_data & ~F.col("valid")).alias("error"))
+                 .withColumn("total", F.col("success") + F.col("error"))
+                 .withColumn("timestamp", stamp))
+        append_table(audit, audit_table)
+    finally:
+        parsed.unpersist()
+    return spark.table(audit_table).where(F.col("timestamp") == stamp)
+
+
 # --------------------------------------------------------------------------
 # Queries over a folder of tables
 # --------------------------------------------------------------------------
