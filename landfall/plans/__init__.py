@@ -12,7 +12,7 @@ import importlib
 import os
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
-MODULES = ["passengers", "postal", "docks", "contacts", "iris", "staffing", "audit",
+MODULES = ["passengers", "postal", "docks", "contacts", "iris", "staffing", "audit", "basics",
            "pipelines"]
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from landfall.plans.passengers import LINE_KEY, audit_counts, rows_parsed
 from landfall.sinks.tables import table_exists, write_batch
 from landfall.streaming.files import (
-    land_flush_marker, number_lines, qualified, read_landed_text, remove_flush_marker)
+    land_flush_marker, number_lines, read_landed_text, remove_flush_marker)
+from landfall.sources.files import absolute_path
 
 PASSENGER_COLUMNS = [*LINE_KEY, "pclass", "Sex", "TotalPassengers"]
 
@@ -46,7 +47,7 @@ def _run_once(spark: SparkSession, landing_dir: str, checkpoint_dir: str, target
               archive_dir: str | None) -> None:
     stream = read_landed_text(spark, landing_dir, max_files_per_trigger, clean_source, archive_dir)
     query = (stream.writeStream
-             .foreachBatch(_process(qualified(spark, landing_dir), targets))
+             .foreachBatch(_process(absolute_path(spark, landing_dir), targets))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
              .start())
