@@ -45,9 +45,17 @@ AUDIT_SCHEMA = "file_name STRING, success BIGINT, error BIGINT, total BIGINT, ti
 # Parsing
 # --------------------------------------------------------------------------
 
+LINE_COLUMNS = [*LINE_KEY, "line"]
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_name, landed_at, line_no)``; copies collapse."""
-    return lines.dropDuplicates(LINE_KEY)
+    """One row per ``(file_name, landed_at, line_no)``; copies collapse.
+
+    Copies are equal in every column, so a plain ``distinct`` over the line
+    columns (a hash aggregate, combined map-side) gives the same rows as
+    keeping one per key.
+    """
+    return lines.select(*LINE_COLUMNS).distinct()
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -120,9 +128,12 @@ def port_flags(lines: DataFrame) -> DataFrame:
 # Per-file and per-delivery aggregates
 # --------------------------------------------------------------------------
 
-def _file_counts(lines: DataFrame, passes) -> DataFrame:
-    # All distinct rows (headers too) so that header-only files get zeros.
-    parsed = parse_lines(distinct_lines(lines))
+def counts_per_file(parsed: DataFrame, passes=None) -> DataFrame:
+    """success / error / total data lines per file_name of parsed lines.
+
+    ``parsed`` holds every line (headers too), so header-only files get zeros.
+    """
+    passes = F.col("valid") if passes is None else passes
     is_data = F.col("line_no") > 1
     counts = parsed.groupBy("file_name").agg(
         F.count_if(is_data & passes).alias("success"),
@@ -130,6 +141,10 @@ def _file_counts(lines: DataFrame, passes) -> DataFrame:
     return counts.withColumn("total", F.col("success") + F.col("error"))
 
 
+def _file_counts(lines: DataFrame, passes) -> DataFrame:
+    return counts_per_file(parse_lines(distinct_lines(lines)), passes)
+
+
 def audit_counts(lines: DataFrame) -> DataFrame:
     """success / error / total data lines per file_name, all deliveries summed."""
     return _file_counts(lines, F.col("valid"))
@@ -285,12 +300,7 @@ def audited_ingest(lines: DataFrame, passengers_table: str, reject_table: str,
                      passengers_table)
         append_table(data.where(~F.col("valid"))
                      .select(*LINE_KEY, F.col("text").alias("line"), "reason"), reject_table)
-        is_data = F.col("line_no") > 1
-        audit = (parsed.groupBy("file_name").agg(
-                    F.count_if(is_data & F.col("valid")).alias("success"),
-                    F.count_if(is_data & ~F.col("valid")).alias("error"))
-                 .withColumn("total", F.col("success") + F.col("error"))
-                 .withColumn("timestamp", run_ts_literal(run_ts)))
+        audit = counts_per_file(parsed).withColumn("timestamp", run_ts_literal(run_ts))
         append_table(audit, audit_table)
     finally:
         parsed.unpersist()
@@ -347,12 +357,7 @@ def audited_ingest_once(lines: DataFrame, passengers_table: str, reject_table: s
         write_run_partition(data.where(~F.col("valid"))
                             .select(*LINE_KEY, F.col("text").alias("line"), "reason"),
                             reject_table, key)
-        is_data = F.col("line_no") > 1
-        audit = (parsed.groupBy("file_name").agg(
-                    F.count_if(is_data & F.col("valid")).alias("success"),
-                    F.count_if(is_data & ~F.col("valid")).alias("error"))
-                 .withColumn("total", F.col("success") + F.col("error"))
-                 .withColumn("timestamp", stamp))
+        audit = counts_per_file(parsed).withColumn("timestamp", stamp)
         append_table(audit, audit_table)
     finally:
         parsed.unpersist()

@@ -15,7 +15,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.plans.passengers import LINE_KEY, audit_counts, rows_parsed
+from landfall.plans.passengers import LINE_KEY, counts_per_file, parse_lines
 from landfall.sinks.tables import table_exists, write_batch
 from landfall.streaming.files import (
     land_flush_marker, number_lines, read_landed_text, remove_flush_marker)
@@ -34,9 +34,13 @@ class StreamTargets:
 def _process(landing_uri: str, targets: StreamTargets):
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines, cached = number_lines(batch, landing_uri)
+        # Line numbers are unique within a landed file by construction, so
+        # no de-duplication is needed here.
+        parsed = parse_lines(lines)
         try:
-            write_batch(rows_parsed(lines).select(*PASSENGER_COLUMNS), targets.passengers, batch_id)
-            write_batch(audit_counts(lines), targets.audit, batch_id)
+            valid = parsed.where((F.col("line_no") > 1) & F.col("valid"))
+            write_batch(valid.select(*PASSENGER_COLUMNS), targets.passengers, batch_id)
+            write_batch(counts_per_file(parsed), targets.audit, batch_id)
         finally:
             cached.unpersist()
     return handle
