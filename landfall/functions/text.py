@@ -6,7 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A signed 64-bit integer written as an optional sign and ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# \A and \z anchor the whole text (Java's $ would also match before a
+# trailing line break).
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def drop_one_cr(line: Column) -> Column:

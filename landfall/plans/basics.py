@@ -202,7 +202,7 @@ def fn_stamped_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     deliveries = read_table(spark, tables_dir, "passenger_lines") \
         .select("file_name", "landed_at").distinct()
     base = F.substring_index("file_name", "/", -1)
-    stem = F.regexp_replace(base, r"\.csv$", "")
+    stem = F.regexp_replace(base, r"\.csv\z", "")
     return deliveries.select(
         "file_name", "landed_at",
         F.concat(F.lit("archive/"), stem, F.lit("_"), compact_stamp(F.col("landed_at")),

@@ -25,7 +25,7 @@ FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 def unquote(field: Column) -> Column:
     """Remove surrounding double quotes and undouble inner quotes; '' -> NULL."""
-    quoted = field.rlike(r'^".*"$') & (F.length(field) >= 2)
+    quoted = field.rlike(r'(?s)\A".*"\z') & (F.length(field) >= 2)
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return blank_to_null(F.when(quoted, inner).otherwise(field))
 
