@@ -19,14 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-# Rows per range partition that the numbering aims for.
-TARGET_ROWS_PER_PARTITION = 2_000_000
-
-
 def _partition_count(df: DataFrame, partitions: int | None) -> int:
+    # As wide as the session's shuffles, so each range partition stays the
+    # size the cluster is tuned for.
     if partitions:
         return partitions
-    return max(1, df.sparkSession.sparkContext.defaultParallelism)
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, shuffle, df.sparkSession.sparkContext.defaultParallelism)
 
 
 def with_row_number(df: DataFrame, order_by: str, name: str = "rn",

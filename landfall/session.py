@@ -19,6 +19,23 @@ DEFAULT_CONF = {
 }
 
 
+# Starting point for large clusters (hundreds of executors, tens to hundreds
+# of terabytes).  Shuffles start wide and AQE merges them down to about
+# 256 MB per partition, splits skewed join partitions, and file scans read
+# 256 MB splits; small landed files are packed into shared tasks.
+CLUSTER_CONF = {
+    **DEFAULT_CONF,
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(app_name: str = "landfall", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a SparkSession with the package defaults applied."""
