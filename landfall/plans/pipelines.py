@@ -23,9 +23,12 @@ from landfall.sinks.tables import append_table, table_exists, table_row_count
 from landfall.sources.tables import read_table, scan_query
 
 LEDGER_SCHEMA = "Total_Rows BIGINT, Timestamp TIMESTAMP"
-# Up to this many new rows, the extract finds its boundary with a top-k
-# (each task keeps only that many keys) instead of numbering every key.
-TOP_K_BOUNDARY_LIMIT = 1_000_000
+# Key search for the extract boundary: the band of candidate keys is ordered
+# exactly once it holds at most EXACT_BAND_ROWS keys; before that each pass
+# narrows it with an approximate quantile of relative error QUANTILE_ERROR.
+EXACT_BAND_ROWS = 100_000
+QUANTILE_ERROR = 1e-3
+MAX_NARROWING_PASSES = 40
 # Run time of the registered report runs, fixed so their output is reproducible.
 REPORT_RUN_TS = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
 
@@ -85,16 +88,37 @@ def read_offset(spark: SparkSession, ledger_table: str) -> int:
     return int(latest_offset(spark.table(ledger_table)).first()["Total_Rows"])
 
 
-def _boundary_key(source: DataFrame, order_by: str, offset: int, total: int):
-    """The key of row number ``offset`` in ``order_by`` order."""
-    keys = source.select(order_by)
-    newer = total - offset
-    if newer < TOP_K_BOUNDARY_LIMIT:
-        # The boundary is the smallest of the newer + 1 largest keys.
-        top = keys.orderBy(F.col(order_by).desc()).limit(newer + 1)
-        return top.agg(F.min(order_by)).first()[0]
-    numbered = with_row_number(keys, order_by, "_rn")
-    return numbered.where(F.col("_rn") == offset).first()[order_by]
+def kth_key(keys: DataFrame, key: str, k: int, total: int):
+    """The ``k``-th smallest value (1-based) of a unique, non-null key column.
+
+    Works by narrowing a band of keys known to hold the answer: an
+    approximate quantile of the band proposes a key, an exact filtered count
+    places it, and the band shrinks to one side (about a thousandfold per
+    pass).  Each pass is a scan with a filter and one small aggregate; no rows
+    are shuffled.  Once the band holds at most ``EXACT_BAND_ROWS`` keys, they
+    are ordered exactly.  Should the band stop shrinking, the band's keys are
+    numbered exactly instead.
+    """
+    band, below, size = keys, 0, total
+    for _ in range(MAX_NARROWING_PASSES):
+        if size <= EXACT_BAND_ROWS:
+            break
+        fraction = min(1.0, max(0.0, (k - below) / size))
+        candidate = band.approxQuantile(key, [fraction], QUANTILE_ERROR)[0]
+        at_or_below = band.where(F.col(key) <= F.lit(candidate)).count()
+        if below + at_or_below == k:
+            return candidate
+        if below + at_or_below > k:
+            band, size = band.where(F.col(key) < F.lit(candidate)), at_or_below - 1
+        else:
+            band = band.where(F.col(key) > F.lit(candidate))
+            below, size = below + at_or_below, size - at_or_below
+    else:
+        numbered = with_row_number(band, key, "_rn")
+        return numbered.where(F.col("_rn") == k - below).first()[key]
+    # At most EXACT_BAND_ROWS keys remain, so at most that many are gathered.
+    smallest = band.orderBy(F.col(key).asc()).limit(k - below)
+    return smallest.agg(F.max(key)).first()[0]
 
 
 def incremental_extract(source: DataFrame, order_by: str, ledger_table: str, out_parent: str,
@@ -109,9 +133,9 @@ def incremental_extract(source: DataFrame, order_by: str, ledger_table: str, out
     export leaves the ledger unchanged.  Fails, exporting nothing, when the
     source has fewer rows than the offset.
 
-    Rows beyond the offset are selected by a key bound found from the key
-    column alone, so the export itself is a filtered scan that Parquet can
-    prune.
+    Rows beyond the offset are selected by a key bound (the key of row
+    ``offset``, see ``kth_key``) found from the key column alone, so the
+    export itself is a filtered scan that Parquet can prune.
     """
     spark = source.sparkSession
     run_ts = utc_run_ts(run_ts)
@@ -124,7 +148,7 @@ def incremental_extract(source: DataFrame, order_by: str, ledger_table: str, out
     elif total == offset:
         new_rows = source.limit(0)
     else:
-        boundary = _boundary_key(source, order_by, offset, total)
+        boundary = kth_key(source.select(order_by), order_by, offset, total)
         new_rows = source.where(F.col(order_by) > F.lit(boundary))
     folder = f"{out_parent.rstrip('/')}/{name}_from_{offset}"
     obs = Observation(f"extract_{offset}")

@@ -54,12 +54,16 @@ def test_incremental_extract_sequence(spark, scratch):
     assert pipelines.read_offset(spark, ledger) == 5
 
 
-def test_extract_boundary_by_numbering_matches_top_k(spark, scratch, monkeypatch):
-    keys = [k * 7 % 1009 for k in range(1, 1009)]
-    src = spark.createDataFrame([(k, "x") for k in keys], "k BIGINT, v STRING").repartition(5)
-    for limit in (10**9, 0):
-        monkeypatch.setattr(pipelines, "TOP_K_BOUNDARY_LIMIT", limit)
-        assert pipelines._boundary_key(src, "k", 400, len(keys)) == sorted(keys)[399]
+def test_kth_key_every_way(spark, monkeypatch):
+    # Keys with gaps and a skewed spread, in scrambled order.
+    keys = sorted({(k * 7919) % 100_003 * (1 + (k % 5 == 0) * 1000) for k in range(1, 3001)})
+    src = spark.createDataFrame([(k,) for k in keys], "k BIGINT").repartition(6)
+    want = {r: keys[r - 1] for r in (1, 2, 1500, len(keys) - 1, len(keys))}
+    for band_rows, passes in ((10**9, 40), (10, 40), (10, 0)):
+        monkeypatch.setattr(pipelines, "EXACT_BAND_ROWS", band_rows)
+        monkeypatch.setattr(pipelines, "MAX_NARROWING_PASSES", passes)
+        for rank, key in want.items():
+            assert pipelines.kth_key(src, "k", rank, len(keys)) == key
 
 
 def test_csv_round_trip_keeps_every_value(spark, scratch):
