@@ -150,6 +150,21 @@ def run_completeness(pages: DataFrame) -> DataFrame:
                           "total_size", complete.alias("complete"))
 
 
+def page_gaps(pages: DataFrame) -> DataFrame:
+    """Per fetch: pages held, the highest page number, and how many are missing.
+
+    Page numbers of a complete fetch run 1..n; ``missing_pages`` counts the
+    numbers in 1..max that no page of the run carries.
+    """
+    per_run = pages.groupBy("run_id").agg(
+        F.countDistinct("page_no").alias("pages"),
+        F.max("page_no").alias("max_page_no"),
+        F.count_if(F.col("page_no") < 1).alias("_below_one"))
+    return per_run.select(
+        "run_id", "pages", "max_page_no",
+        (F.col("max_page_no") - (F.col("pages") - F.col("_below_one"))).alias("missing_pages"))
+
+
 def _runs_with_previous(pages: DataFrame) -> DataFrame:
     # One row per fetch run; the run list is small (one row per fetch), so
     # ordering it in one partition is cheap.
@@ -323,3 +338,7 @@ def contact_api_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot the latest fetch into a new contacts table and read it back."""
     db = new_database(spark, "contact_snapshot")
     return snapshot(_pages(spark, tables_dir), f"{db}.contacts", f"{db}.quarantined_pages")
+
+
+def contact_page_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_gaps(_pages(spark, tables_dir))

@@ -30,6 +30,13 @@ def label_normalize(samples: DataFrame) -> DataFrame:
                           canonical_species(F.col("species")).alias("species"))
 
 
+def label_variants(samples: DataFrame) -> DataFrame:
+    """How often each raw label spelling occurs, next to its canonical species."""
+    return (samples.groupBy(F.col("species").alias("species_raw"))
+            .agg(F.count(F.lit(1)).alias("samples"))
+            .withColumn("species", canonical_species(F.col("species_raw"))))
+
+
 def species_stats(samples: DataFrame) -> DataFrame:
     """Rows and mean measurements per canonical species (unlabeled left out)."""
     labeled = (samples.withColumn("_species", canonical_species(F.col("species")))
@@ -220,3 +227,7 @@ def iris_kmeans_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def iris_species_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return species_classifier(_samples(spark, tables_dir))
+
+
+def iris_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return label_variants(_samples(spark, tables_dir))

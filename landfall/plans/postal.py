@@ -81,6 +81,18 @@ def load(lines: DataFrame, target: str) -> DataFrame:
         F.lit(total).cast("bigint").alias("table_rows"))
 
 
+def reject_report(lines: DataFrame) -> DataFrame:
+    """Each rejected file: its malformed lines and the first of them.
+
+    Returns ``file_name, bad_lines, first_bad_line_no, first_bad_fields``.
+    """
+    bad = parsed_lines(lines).where(F.col("n_fields") != 2)
+    return bad.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("bad_lines"),
+        F.min("line_no").alias("first_bad_line_no"),
+        F.min_by("n_fields", F.col("line_no")).cast("bigint").alias("first_bad_fields"))
+
+
 def _normalized(lines: DataFrame) -> DataFrame:
     rows = accepted_rows(lines)
     name = trim_whitespace(F.col("name"))
@@ -130,3 +142,7 @@ def postal_area_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def postal_abbr_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return abbr_conflicts(_lines(spark, tables_dir))
+
+
+def postal_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reject_report(_lines(spark, tables_dir))

@@ -75,6 +75,15 @@ def tag_facilities(reports: DataFrame) -> DataFrame:
                                 F.countDistinct("facility_id").alias("facilities")))
 
 
+def resubmissions(reports: DataFrame) -> DataFrame:
+    """Facility weeks reported more than once: submissions and their time span."""
+    groups = reports.groupBy("facility_id", "report_date").agg(
+        F.count(F.lit(1)).alias("submissions"),
+        F.min("reported_at").alias("first_reported_at"),
+        F.max("reported_at").alias("last_reported_at"))
+    return groups.where(F.col("submissions") >= 2)
+
+
 def state_normalize(reports: DataFrame) -> DataFrame:
     return reports.select("report_id", state_code(F.col("state_code")).alias("state"))
 
@@ -148,3 +157,7 @@ def staffing_append_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = f"{db}.staffing_copy"
     copy_table(_reports(spark, tables_dir), target)
     return spark.table(target)
+
+
+def staffing_resubmissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return resubmissions(_reports(spark, tables_dir))
