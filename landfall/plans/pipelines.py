@@ -91,28 +91,38 @@ def read_offset(spark: SparkSession, ledger_table: str) -> int:
 def kth_key(keys: DataFrame, key: str, k: int, total: int):
     """The ``k``-th smallest value (1-based) of a unique, non-null key column.
 
-    Works by narrowing a band of keys known to hold the answer: an
-    approximate quantile of the band proposes a key, an exact filtered count
-    places it, and the band shrinks to one side (about a thousandfold per
-    pass).  Each pass is a scan with a filter and one small aggregate; no rows
-    are shuffled.  Once the band holds at most ``EXACT_BAND_ROWS`` keys, they
-    are ordered exactly.  Should the band stop shrinking, the band's keys are
-    numbered exactly instead.
+    Works by narrowing a band of keys known to hold the answer.  Each pass
+    takes two approximate quantiles of the band just below and just above
+    the wanted rank (``percentile_approx`` keeps the key's type), counts the
+    band's keys up to each in one aggregate, and keeps only the stretch that
+    holds the answer -- a few hundred times smaller than before.  Each pass
+    is two scans with filters and small aggregates; no rows are shuffled.
+    Once the band holds at most ``EXACT_BAND_ROWS`` keys they are ordered
+    exactly; should the band stop shrinking, its keys are numbered exactly.
     """
     band, below, size = keys, 0, total
+    accuracy = int(round(1 / QUANTILE_ERROR))
+    margin = 2 * QUANTILE_ERROR
     for _ in range(MAX_NARROWING_PASSES):
         if size <= EXACT_BAND_ROWS:
             break
-        fraction = min(1.0, max(0.0, (k - below) / size))
-        candidate = band.approxQuantile(key, [fraction], QUANTILE_ERROR)[0]
-        at_or_below = band.where(F.col(key) <= F.lit(candidate)).count()
-        if below + at_or_below == k:
-            return candidate
-        if below + at_or_below > k:
-            band, size = band.where(F.col(key) < F.lit(candidate)), at_or_below - 1
+        wanted = (k - below) / size
+        fractions = [max(0.0, wanted - margin), min(1.0, wanted + margin)]
+        low, high = band.agg(F.percentile_approx(key, fractions, accuracy)).first()[0]
+        counts = band.agg(F.count_if(F.col(key) <= F.lit(low)).alias("low"),
+                          F.count_if(F.col(key) <= F.lit(high)).alias("high")).first()
+        if below + counts["low"] == k:
+            return low
+        if below + counts["high"] == k:
+            return high
+        if below + counts["low"] > k:
+            band, size = band.where(F.col(key) < F.lit(low)), counts["low"] - 1
+        elif below + counts["high"] < k:
+            band = band.where(F.col(key) > F.lit(high))
+            below, size = below + counts["high"], size - counts["high"]
         else:
-            band = band.where(F.col(key) > F.lit(candidate))
-            below, size = below + at_or_below, size - at_or_below
+            band = band.where((F.col(key) > F.lit(low)) & (F.col(key) < F.lit(high)))
+            below, size = below + counts["low"], counts["high"] - counts["low"] - 1
     else:
         numbered = with_row_number(band, key, "_rn")
         return numbered.where(F.col("_rn") == k - below).first()[key]

@@ -59,11 +59,12 @@ def test_kth_key_every_way(spark, monkeypatch):
     keys = sorted({(k * 7919) % 100_003 * (1 + (k % 5 == 0) * 1000) for k in range(1, 3001)})
     src = spark.createDataFrame([(k,) for k in keys], "k BIGINT").repartition(6)
     want = {r: keys[r - 1] for r in (1, 2, 1500, len(keys) - 1, len(keys))}
-    for band_rows, passes in ((10**9, 40), (10, 40), (10, 0)):
+    for band_rows, passes in ((10**9, 40), (10, 40), (10, 0), (10, 1)):
         monkeypatch.setattr(pipelines, "EXACT_BAND_ROWS", band_rows)
         monkeypatch.setattr(pipelines, "MAX_NARROWING_PASSES", passes)
         for rank, key in want.items():
-            assert pipelines.kth_key(src, "k", rank, len(keys)) == key
+            got = pipelines.kth_key(src, "k", rank, len(keys))
+            assert got == key and isinstance(got, int)
 
 
 def test_csv_round_trip_keeps_every_value(spark, scratch):
