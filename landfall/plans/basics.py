@@ -8,6 +8,7 @@ Spark user would write it, and returns a result that can be checked.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ def sink_declared_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def create_namespace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create a database with a region, write a table in it, read both back."""
-    name = f"namespace_{new_run_dir(spark, 'ns').rsplit('-', 1)[-1]}"
+    name = f"namespace_{uuid.uuid4().hex[:12]}"
     create_database(spark, name, new_run_dir(spark, "namespace") + f"/{name}.db", "US")
     append_table(read_table(spark, tables_dir, "dock_snapshots"), f"{name}.docks")
     props = spark.sql(f"DESCRIBE DATABASE EXTENDED {name}") \
@@ -234,7 +235,7 @@ def udtf_flat_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     from landfall.plans.udtfs import Words
     words = F.udtf(Words, returnType="report_id BIGINT, word STRING")
     reports = read_table(spark, tables_dir, "staffing_reports")
-    view = f"reports_{new_run_dir(spark, 'udtf').rsplit('-', 1)[-1]}"
+    view = f"reports_{uuid.uuid4().hex[:12]}"
     reports.select("report_id", "facility_name").createOrReplaceTempView(view)
     spark.udtf.register("facility_words", words)
     return spark.sql(f"SELECT w.* FROM {view}, LATERAL facility_words(report_id, facility_name) w")
@@ -251,7 +252,7 @@ def udtf_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     counter = F.udtf(ClosingCount, returnType="file_name STRING, total BIGINT")
     spark.udtf.register("closing_count", counter)
     lines = read_table(spark, tables_dir, "passenger_lines")
-    view = f"lines_{new_run_dir(spark, 'udtf').rsplit('-', 1)[-1]}"
+    view = f"lines_{uuid.uuid4().hex[:12]}"
     lines.select("file_name").createOrReplaceTempView(view)
     return spark.sql(f"SELECT * FROM closing_count(TABLE({view}) PARTITION BY file_name)")
 
