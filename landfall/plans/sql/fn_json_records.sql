@@ -1,6 +1,6 @@
 -- Records of every valid contact page.
 WITH pv AS (
-  SELECT *, json_valid(body) AND json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.records') = 'ARRAY', false) AS valid
+  SELECT *, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.records') = 'ARRAY', false) ELSE false END AS valid
   FROM contact_pages
 )
 SELECT page_id, pos, json_extract_string(r, '$.Id') AS Id, json_extract_string(r, '$.Level__c') AS Level__c
