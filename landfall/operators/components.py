@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from landfall.session import shared_dir
 
-MAX_ROUNDS = 200
-
 
 def _normalize(edges: DataFrame, a: str, b: str) -> DataFrame:
     return (edges.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
@@ -62,14 +60,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     shared_dir(spark)
     current = _normalize(edges, src, dst).checkpoint()
     before = _fingerprint(current)
-    for _ in range(MAX_ROUNDS):
+    while True:
         current = _small_star(_large_star(current)).checkpoint()
         after = _fingerprint(current)
         if after == before:
             break
         before = after
-    else:
-        raise RuntimeError("connected components did not converge")
     members = current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     centres = current.select(F.col("lo").alias("node"), F.col("lo").alias("component"))
     return members.unionByName(centres).distinct()

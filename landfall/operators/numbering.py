@@ -9,8 +9,12 @@ partition.  The position comes from ``monotonically_increasing_id``, which
 holds the partition index in its upper 31 bits and the row's index within the
 partition in its lower 33 bits.
 
-The key must be unique and non-null so that the order, and a recomputation of
-any partition, is deterministic.
+The ranged rows are checkpointed once and both the counts and the numbers are
+taken from that copy.  Range boundaries are sampled anew by every shuffle, so
+counts from one shuffle would not fit the rows of another.
+
+The key should be unique and non-null; rows that tie on it get consecutive
+numbers in an unspecified order.
 """
 
 from __future__ import annotations
@@ -19,6 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from landfall.session import shared_dir
+
+
 def _partition_count(df: DataFrame, partitions: int | None) -> int:
     # As wide as the session's shuffles, so each range partition stays the
     # size the cluster is tuned for.
@@ -28,15 +35,18 @@ def _partition_count(df: DataFrame, partitions: int | None) -> int:
     return max(1, shuffle, df.sparkSession.sparkContext.defaultParallelism)
 
 
-def with_row_number(df: DataFrame, order_by: str, name: str = "rn",
+def with_row_number(df: DataFrame, order_by: str | list[str], name: str = "rn",
                     partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of the row in ``order_by`` order (BIGINT)."""
+    shared_dir(df.sparkSession)
     n_parts = _partition_count(df, partitions)
-    ranged = (df.repartitionByRange(n_parts, F.col(order_by).asc())
-              .sortWithinPartitions(F.col(order_by).asc())
+    keys = [F.col(c).asc() for c in ([order_by] if isinstance(order_by, str) else order_by)]
+    ranged = (df.repartitionByRange(n_parts, *keys)
+              .sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+                          - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
+              .checkpoint())
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
