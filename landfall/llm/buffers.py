@@ -20,6 +20,8 @@ WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 #: Words up to this many bytes are hashed together; longer ones one by one.
 SHORT_WORD = 64
+LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
+MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str,
@@ -70,24 +72,19 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """A 64-bit hash of each word's bytes, the same in every task."""
     lengths = ends - starts
     hashes = lengths.astype(np.uint64)
-    clipped = np.minimum(lengths, SHORT_WORD + 1).astype(np.int8)
-    order = np.argsort(-clipped, kind="stable")
-    ranked = clipped[order].astype(np.int64)
-    long_words = int(np.searchsorted(-ranked, -SHORT_WORD, side="left"))
-    for i in order[:long_words]:
-        hashes[i] = xxhash.xxh3_64_intdigest(data[starts[i]:ends[i]].tobytes())
-    at, state = starts[order[long_words:]], hashes[order[long_words:]]
-    counts = np.searchsorted(-ranked[long_words:], -np.arange(SHORT_WORD + 1), side="left")
-    for i in range(SHORT_WORD):
-        n = counts[i]  # words longer than i bytes
-        if not n:
+    padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
+    eight = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))  # from every byte
+    for done in range(0, SHORT_WORD, 8):
+        some = np.flatnonzero(lengths > done) if done else slice(None)
+        rest = np.minimum(lengths[some] - done, 8)
+        if not len(rest):
             break
-        state[:n] *= np.uint64(0x100000001B3)
-        state[:n] += data[at[:n] + i]
-    state ^= state >> np.uint64(32)
-    state *= np.uint64(0xD6E8FEB86659FD93)
-    state ^= state >> np.uint64(32)
-    hashes[order[long_words:]] = state
+        state = (hashes[some] ^ (eight[starts[some] + done] & LOW_BYTES[rest])) * MULTIPLIER
+        hashes[some] = state ^ (state >> np.uint64(32))
+    hashes *= MULTIPLIER
+    hashes ^= hashes >> np.uint64(29)
+    for i in np.flatnonzero(lengths > SHORT_WORD):
+        hashes[i] = xxhash.xxh3_64_intdigest(data[starts[i]:ends[i]].tobytes())
     return hashes
 
 

@@ -3,42 +3,59 @@
 Most tokenizers never join characters across certain borders, so a text's ids
 are the ids of its chunks in a row.  Frequent chunks are then encoded once per
 Python worker.  The store is emptied when it is full, so it stays bounded.
+
+A chunk starts at every space or line feed that follows something else, and
+holds all white space up to its next character.
 """
 
 from __future__ import annotations
 
 import functools
 import os
-import re
 from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
-#: Unicode white space, as tokenizers count it.  Python's own ``\s`` has more.
-WHITE = "\t-\r \x85\xa0  -     　"
-#: A chunk is a run of white space and what follows it.
-SPACED_CHUNK = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-#: A chunk is what stands between white space.
-WORD_CHUNK = re.compile(f"[^{WHITE}]+")
+from landfall.llm.buffers import text_bytes, word_hashes
 
 MAX_CHUNKS = 800_000
 
+BREAK = np.zeros(256, dtype=bool)
+BREAK[[0x20, 0x0A]] = True
+#: First bytes of two-byte characters none of which is white space.
+LETTER_LEAD = np.zeros(256, dtype=bool)
+LETTER_LEAD[0xC3:0xE0] = True
+PRINTABLE = np.zeros(256, dtype=bool)
+PRINTABLE[0x21:0x7F] = True
+
+
+def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the chunks of all texts start; some borders after rarer characters are left out."""
+    start = np.zeros(len(data), dtype=bool)
+    visible = PRINTABLE[data]
+    visible[1:] |= LETTER_LEAD[data[:-1]]
+    start[1:] = BREAK[data[1:]] & visible[:-1]
+    start[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(start)
+
 
 class ChunkStore:
     """Ids of chunks; ``encode`` gives the ids of a list of new chunks."""
 
-    def __init__(self, encode: Callable[[list[str]], list], max_chunks: int = MAX_CHUNKS):
-        self.encode, self.max_chunks = encode, max_chunks
+    def __init__(self, encode: Callable[[list[str]], list], starts: Callable = chunk_starts,
+                 max_chunks: int = MAX_CHUNKS):
+        self.encode, self.starts, self.max_chunks = encode, starts, max_chunks
         self._clear()
 
     def _clear(self) -> None:
-        self.index: dict[str, int] = {}
+        self.index: dict[bytes, int] = {}
         self.ids = np.zeros(1 << 16, dtype=np.int32)
         self.start = np.zeros(1, dtype=np.int64)  # where each chunk's ids start; the end last
 
-    def _add(self, chunks: list[str]) -> None:
-        encoded = self.encode(chunks)
+    def _add(self, chunks: list[bytes]) -> None:
+        encoded = self.encode([chunk.decode("utf-8") for chunk in chunks])
         sizes = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
         ends = self.start[-1] + np.cumsum(sizes)
         while ends[-1] > len(self.ids):
@@ -48,30 +65,37 @@ class ChunkStore:
         self.start = np.concatenate([self.start, ends])
         self.index.update(zip(chunks, range(len(self.index), len(self.index) + len(chunks))))
 
-    def _places(self, chunked: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+    def _places(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The stored chunk at every place, and where each text's chunks start (the end last)."""
         if len(self.index) > self.max_chunks:
             self._clear()
-        new = set(chain.from_iterable(chunked)).difference(self.index)
-        if new:
-            self._add(sorted(new))
-        per_text = np.fromiter(map(len, chunked), dtype=np.int64, count=len(chunked))
-        return np.fromiter(map(self.index.__getitem__, chain.from_iterable(chunked)),
-                           dtype=np.int64, count=int(per_text.sum())), per_text
-
-    def lengths(self, chunked: list[list[str]]) -> np.ndarray:
-        """The number of ids of each text, given as its list of chunks."""
-        places, per_text = self._places(chunked)
-        before = np.concatenate([[0], np.cumsum(np.diff(self.start)[places])])
-        return np.diff(before[np.concatenate([[0], np.cumsum(per_text)])])
-
-    def flat_ids(self, chunked: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = text_bytes(column)
+        if not len(data):
+            return np.zeros(0, dtype=np.int64), np.zeros(len(offsets), dtype=np.int64)
+        starts = self.starts(data, offsets)
+        ends = np.append(starts[1:], len(data))
+        _, first, same = np.unique(word_hashes(data, starts, ends), return_index=True,
+                                   return_inverse=True)
+        raw = data.tobytes()
+        found = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+        if new := [chunk for chunk in found if chunk not in self.index]:
+            self._add(new)
+        places = np.fromiter(map(self.index.__getitem__, found), dtype=np.int64, count=len(found))
+        return places[same], np.searchsorted(starts, offsets)
+
+    def lengths(self, column: pa.Array) -> np.ndarray:
+        """The number of ids of each text; null counts as empty."""
+        places, bounds = self._places(column)
+        return np.diff(np.concatenate([[0], np.cumsum(np.diff(self.start)[places])])[bounds])
+
+    def flat_ids(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids start (the end last)."""
-        places, per_text = self._places(chunked)
+        places, bounds = self._places(column)
         sizes = np.diff(self.start)[places]
         before = np.concatenate([[0], np.cumsum(sizes)])
         source = np.repeat(self.start[places] - before[:-1], sizes)
         source += np.arange(len(source))
-        return self.ids[source], before[np.concatenate([[0], np.cumsum(per_text)])]
+        return self.ids[source], before[bounds]
 
 
 @functools.lru_cache(maxsize=2)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.buffers import slices
-from landfall.llm.chunks import WORD_CHUNK, tokenizer_chunks
+from landfall.llm.chunks import tokenizer_chunks
 from landfall.sources.tables import read_table
 
 MAX_LENGTH = 4096
@@ -58,8 +58,7 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
         store = tokenizer_chunks(tokenizer_path)
         small = [binary_lengths(n, max_length) for n in range(max_length)]
         for part in slices(batches, "text"):
-            texts = part.column("text").to_pylist()
-            ids, bounds = store.flat_ids([WORD_CHUNK.findall(t) if t else [] for t in texts])
+            ids, bounds = store.flat_ids(part.column("text"))
             ids = np.insert(ids.astype("<u4"), bounds[1:], end_id)
             tokens = np.diff(bounds) + 1
             lengths, counts = [], []

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.buffers import slices
-from landfall.llm.chunks import SPACED_CHUNK, tokenizer_chunks
+from landfall.llm.chunks import tokenizer_chunks
 from landfall.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -35,9 +35,7 @@ def length_histogram(docs: DataFrame, tokenizer_path: str, text_col: str = "text
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = tokenizer_chunks(tokenizer_path)
         for part in slices(batches, "text"):
-            lengths = store.lengths([SPACED_CHUNK.findall(t) if t else []
-                                     for t in part.column("text").to_pylist()])
-            found, n = np.unique(lengths, return_counts=True)
+            found, n = np.unique(store.lengths(part.column("text")), return_counts=True)
             yield pa.record_batch([pa.array(found), pa.array(n)], names=["n_tokens", "n"])
 
     return docs.select(F.col(text_col).alias("text")) \
