@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from landfall.llm.buffers import slices
 from landfall.sources.tables import read_table
@@ -175,25 +176,26 @@ def _model(samples: tuple[tuple[str, str], ...]) -> _Model:
     return _Model(samples)
 
 
-def identify(docs: DataFrame, samples: dict[str, str], id_col: str = "doc_id",
-             text_col: str = "text") -> DataFrame:
-    """``doc_id, lang_pred, score`` for every row, from its whole text alone.
+def identify(docs: DataFrame, samples: dict[str, str], text_col: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, found from each whole text alone.
 
     ``samples`` are those of ``learn``.  ``score`` is how much the best
     language's bits per letter fall below the second best's, from 0 to 1.
     Texts that are null or have no letter, and all texts if there are no
     samples, get ``und`` and score 0.  Equal languages: the first by name.
-    Other columns are not read; an empty table gives an empty result.
+    All other columns stay as they are, but for columns of those two names;
+    an empty table gives an empty result.
     """
+    docs = docs.drop("lang_pred", "score")
     model_of = tuple(sorted(samples.items()))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(model_of) if model_of else None
-        for part in slices(batches, "text"):
+        for part in slices(batches, text_col):
             best = np.full(part.num_rows, UNDETERMINED, dtype=object)
             score = np.zeros(part.num_rows)
             if model:
-                texts = [t or "" for t in part.column("text").to_pylist()]
+                texts = [t or "" for t in part.column(text_col).to_pylist()]
                 codes, lengths = _encode(texts, model.codes)
                 bits = model.phrases(codes, lengths) * model.bits
                 known = lengths > 0  # without letters nothing is left of a text
@@ -201,11 +203,12 @@ def identify(docs: DataFrame, samples: dict[str, str], id_col: str = "doc_id",
                 best[known] = names[np.argmin(bits[known], axis=1)]
                 ranked = np.sort(bits[known], axis=1)
                 score[known] = 1 - ranked[:, 0] / ranked[:, 1] if len(names) > 1 else 1.0
-            yield pa.record_batch([part.column("doc_id"), pa.array(best, pa.string()),
-                                   pa.array(score)], names=["doc_id", "lang_pred", "score"])
+            yield pa.record_batch([*part.columns, pa.array(best, pa.string()), pa.array(score)],
+                                  names=[*part.schema.names, "lang_pred", "score"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")) \
-        .mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return docs.mapInArrow(predict, T.StructType([
+        *docs.schema.fields, T.StructField("lang_pred", T.StringType()),
+        T.StructField("score", T.DoubleType())]))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,5 +218,5 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = read_table(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    found = identify(docs, learn(docs.where(~held_out)))
+    found = identify(docs.select("doc_id", "text"), learn(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -123,7 +123,7 @@ def near_duplicates(df: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     tile = F.floor(F.col("place") / TILE)
     dealt = rows.join(places, "id").select("*", F.posexplode("places").alias("pass", "place")) \
         .withColumn("tile", F.explode(F.when(
-            F.col("place") % TILE < REACH, F.array(tile, tile - 1)).otherwise(F.array(tile))))
+            (F.col("place") % TILE < REACH) & (tile > 0), F.array(tile, tile - 1)).otherwise(F.array(tile))))
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         return _tile_links(table, min_cosine, key[1].as_py() * TILE)
