@@ -28,9 +28,8 @@ from landfall.sources.tables import read_table
 MIN_COSINE = 0.98
 PASSES = 8
 BITS = 48
-#: Neighbours compared after each vector, and vectors in a tile.
+#: Neighbours compared after each vector; a tile has twice as many vectors.
 REACH = 1024
-TILE = 2048
 STRIP = 256
 
 
@@ -54,15 +53,18 @@ def _keys(rows: DataFrame, passes: int) -> DataFrame:
     return rows.mapInArrow(project, "id long, label string, dim long, pass long, key long")
 
 
-def _tile_links(table: pa.Table, min_cosine: float, first: int) -> pa.Table:
-    """Links between a tile's vectors and those after them that no earlier pass has compared."""
+def _tile_links(table: pa.Table, min_cosine: float, reach: int, end: int) -> pa.Table:
+    """Links of a tile's vectors, before place ``end``, to later ones.
+
+    Pairs that an earlier pass has compared are left out.
+    """
     table = table.sort_by("place")
     number = table["pass"][0].as_py()
     ids, place = np.asarray(table["id"]), np.asarray(table["place"])
     places = matrix(table["places"]).astype(np.int64)
     group = np.unique(np.asarray(table["label"].combine_chunks().dictionary_encode().indices)
                       + (np.asarray(table["dim"]) << 32), return_inverse=True)[1]
-    own = int(np.searchsorted(place, first + TILE))
+    own = int(np.searchsorted(place, end))
     pairs: list[np.ndarray] = []
     for kind in np.unique(group[:own]):
         some = np.flatnonzero(group == kind)
@@ -73,10 +75,10 @@ def _tile_links(table: pa.Table, min_cosine: float, first: int) -> pa.Table:
             b = min(a + STRIP, int(np.searchsorted(some, own)))
             i, j = np.nonzero(vectors[a:b] @ vectors[a:].T >= min_cosine)
             i, j = some[a + i], some[a + j]
-            near = (j > i) & (place[j] - place[i] <= REACH)
+            near = (j > i) & (place[j] - place[i] <= reach)
             i, j = i[near], j[near]
             for earlier in range(number):
-                new = np.abs(places[i, earlier] - places[j, earlier]) > REACH
+                new = np.abs(places[i, earlier] - places[j, earlier]) > reach
                 i, j = i[new], j[new]
             pairs.append(np.stack([i, j]))
     i, j = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), dtype=np.int64)
@@ -98,7 +100,7 @@ def _tile_links(table: pa.Table, min_cosine: float, first: int) -> pa.Table:
 
 def near_duplicates(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                     label_col: str = "label", min_cosine: float = MIN_COSINE,
-                    passes: int = PASSES) -> DataFrame:
+                    passes: int = PASSES, reach: int = REACH) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row.
 
     Vectors of equal label link when their cosine is at least ``min_cosine``.
@@ -120,13 +122,13 @@ def near_duplicates(df: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     order = ["pass", "label", "dim", "key", "id"]
     placed = with_row_number(_keys(rows, passes), order, "place")
     places = placed.groupBy("id").agg(F.sort_array(F.collect_list("place")).alias("places"))
-    tile = F.floor(F.col("place") / TILE)
+    tile = F.floor(F.col("place") / (2 * reach))
     dealt = rows.join(places, "id").select("*", F.posexplode("places").alias("pass", "place")) \
         .withColumn("tile", F.explode(F.when(
-            (F.col("place") % TILE < REACH) & (tile > 0), F.array(tile, tile - 1)).otherwise(F.array(tile))))
+            (F.col("place") % (2 * reach) < reach) & (tile > 0), F.array(tile, tile - 1)).otherwise(F.array(tile))))
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
-        return _tile_links(table, min_cosine, key[1].as_py() * TILE)
+        return _tile_links(table, min_cosine, reach, (key[1].as_py() + 1) * 2 * reach)
 
     links = dealt.groupBy("pass", "tile").applyInArrow(compare, "id long, n long, to long") \
         .checkpoint()
