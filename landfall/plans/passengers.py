@@ -83,9 +83,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             .drop("_fields"))
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """Distinct data lines (line_no > 1), parsed."""
-    return parse_lines(distinct_lines(lines.where(F.col("line_no") > 1)))
+def data_lines(lines: DataFrame, *columns: str | F.Column) -> DataFrame:
+    """Chosen parsed columns of each distinct data line (line_no > 1).
+
+    Lines are parsed before copies are removed, so that only the key and the
+    chosen columns are shuffled, not the raw text.
+    """
+    return parse_lines(lines.where(F.col("line_no") > 1)).select(*LINE_KEY, *columns).distinct()
+
+
+def line_validity(lines: DataFrame) -> DataFrame:
+    """Key and validity of each distinct line, headers included."""
+    return parse_lines(lines).select(*LINE_KEY, "valid").distinct()
 
 
 def port_ok(port) -> F.Column:
@@ -99,14 +108,14 @@ def port_ok(port) -> F.Column:
 
 def rows_parsed(lines: DataFrame) -> DataFrame:
     """Typed rows of every valid data line of every delivery."""
-    return (data_lines(lines).where("valid")
-            .select(*LINE_KEY, "pclass", "Sex", "TotalPassengers"))
+    fields = ["pclass", "Sex", "TotalPassengers"]
+    return data_lines(lines, "valid", *fields).where("valid").select(*LINE_KEY, *fields)
 
 
 def rejects(lines: DataFrame) -> DataFrame:
     """Invalid data lines with the CR-stripped text and the reason."""
-    return (data_lines(lines).where(~F.col("valid"))
-            .select(*LINE_KEY, F.col("text").alias("line"), "reason"))
+    text = F.when(~F.col("valid"), F.col("text")).alias("line")
+    return data_lines(lines, text, "reason").where(F.col("reason").isNotNull())
 
 
 def line_fields(lines: DataFrame) -> DataFrame:
@@ -120,7 +129,7 @@ def line_fields(lines: DataFrame) -> DataFrame:
 
 def port_flags(lines: DataFrame) -> DataFrame:
     """Each valid line's optional port and whether it is on the allow-list."""
-    return (data_lines(lines).where("valid")
+    return (data_lines(lines, "valid", "port").where("valid")
             .select(*LINE_KEY, "port", port_ok(F.col("port")).alias("ok")))
 
 
@@ -142,7 +151,8 @@ def counts_per_file(parsed: DataFrame, passes=None) -> DataFrame:
 
 
 def _file_counts(lines: DataFrame, passes) -> DataFrame:
-    return counts_per_file(parse_lines(distinct_lines(lines)), passes)
+    passing = parse_lines(lines).select(*LINE_KEY, passes.alias("valid")).distinct()
+    return counts_per_file(passing)
 
 
 def audit_counts(lines: DataFrame) -> DataFrame:
@@ -157,20 +167,21 @@ def port_rule_counts(lines: DataFrame) -> DataFrame:
 
 def reject_reason_counts(lines: DataFrame) -> DataFrame:
     """Rejected lines and distinct files per reason."""
-    return (rejects(lines).groupBy("reason")
+    return (data_lines(lines, "reason").where(F.col("reason").isNotNull()).groupBy("reason")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.countDistinct("file_name").alias("files")))
 
 
 def delivery_summary(lines: DataFrame) -> DataFrame:
     """One closing summary per delivery: counts, line-number range, header."""
-    distinct = distinct_lines(lines)
+    header = F.when(F.col("line_no") == 1, drop_one_cr(F.col("line"))).alias("header")
+    distinct = lines.select(*LINE_KEY, header).distinct()
     return distinct.groupBy(*DELIVERY).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("line_no") > 1).alias("data_lines"),
         F.min("line_no").alias("first_line_no"),
         F.max("line_no").alias("last_line_no"),
-        F.max(F.when(F.col("line_no") == 1, drop_one_cr(F.col("line")))).alias("header"))
+        F.max("header").alias("header"))
 
 
 def header_anomalies(lines: DataFrame) -> DataFrame:
@@ -222,7 +233,7 @@ def late_files(lines: DataFrame, max_lag_hours: float = 48.0) -> DataFrame:
 
 def data_lines_per_file(lines: DataFrame) -> DataFrame:
     """Distinct ``(landed_at, line_no)`` data lines per file_name."""
-    return (distinct_lines(lines.where(F.col("line_no") > 1))
+    return (lines.where(F.col("line_no") > 1).select(*LINE_KEY).distinct()
             .groupBy("file_name").agg(F.count(F.lit(1)).alias("data_lines")))
 
 
@@ -234,31 +245,30 @@ def top_files(lines: DataFrame, k: int = 10) -> DataFrame:
     return top.select(rank.cast("bigint").alias("rank"), "file_name", "data_lines")
 
 
-def latest_deliveries(lines: DataFrame) -> DataFrame:
-    """Lines of each file's latest delivery only."""
-    latest = lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    return lines.join(latest, DELIVERY, "left_semi")
-
-
 def totals_by_class_sex(lines: DataFrame) -> DataFrame:
     """Valid lines and passengers per (pclass, normalised sex), latest deliveries.
 
+    Each delivery is summed before the older ones are dropped, so that join
+    sees a few rows per delivery however many lines it has.
+
     ``passengers`` is NULL when the exact sum does not fit in 64 bits, rather
     than a wrapped value or a failed job.
     """
-    valid = data_lines(latest_deliveries(lines)).where("valid")
     sex = F.lower(trim_whitespace(F.col("Sex")))
-    return (valid.withColumn("sex", F.when(sex != "", sex))
-            .groupBy("pclass", "sex")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.try_sum("TotalPassengers").alias("passengers")))
+    exact = F.col("TotalPassengers").cast("decimal(38,0)")
+    per_delivery = (rows_parsed(lines).withColumn("sex", F.when(sex != "", sex))
+                    .groupBy(*DELIVERY, "pclass", "sex")
+                    .agg(F.count(F.lit(1)).alias("lines"), F.sum(exact).alias("passengers")))
+    latest = lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    return (per_delivery.join(latest, DELIVERY, "left_semi").groupBy("pclass", "sex")
+            .agg(F.sum("lines").alias("lines"),
+                 F.sum("passengers").cast("decimal(38,0)").try_cast("bigint").alias("passengers")))
 
 
 def daily_volume(lines: DataFrame) -> DataFrame:
     """Deliveries, data lines and valid / invalid lines per UTC landing day."""
-    parsed = parse_lines(distinct_lines(lines))
     is_data = F.col("line_no") > 1
-    per_delivery = parsed.groupBy(*DELIVERY).agg(
+    per_delivery = line_validity(lines).groupBy(*DELIVERY).agg(
         F.count_if(is_data).alias("data_lines"),
         F.count_if(is_data & F.col("valid")).alias("valid_lines"))
     return (per_delivery.withColumn("day", utc_date(F.col("landed_at")))
@@ -271,11 +281,11 @@ def daily_volume(lines: DataFrame) -> DataFrame:
 
 def files_without_audit(lines: DataFrame, audit_log: DataFrame) -> DataFrame:
     """Landed files that no audit row names (exact match)."""
-    unaudited = lines.join(audit_log.select("file_name").distinct(), "file_name", "left_anti")
-    distinct = distinct_lines(unaudited)
-    return distinct.groupBy("file_name").agg(
-        F.countDistinct("landed_at").alias("deliveries"),
+    per_delivery = lines.select(*LINE_KEY).distinct().groupBy(*DELIVERY).agg(
         F.count_if(F.col("line_no") > 1).alias("data_lines"))
+    per_file = per_delivery.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.sum("data_lines").alias("data_lines"))
+    return per_file.join(audit_log.select("file_name").distinct(), "file_name", "left_anti")
 
 
 # --------------------------------------------------------------------------
@@ -283,9 +293,14 @@ def files_without_audit(lines: DataFrame, audit_log: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def audited_ingest(lines: DataFrame, passengers_table: str, reject_table: str,
-                   audit_table: str, run_ts: dt.datetime | None = None) -> DataFrame:
+                   audit_table: str, run_ts: dt.datetime | None = None,
+                   accept: F.Column | None = None) -> DataFrame:
     """Parse landed lines, append valid rows, quarantine bad ones, audit per file.
 
+    ``accept`` is an optional rule over the parsed columns, such as
+    ``port_ok(F.col("port"))``.  A valid line that fails it counts as an error
+    in the audit but is loaded all the same.
+
     Writes, in order: valid rows to ``passengers_table``, invalid lines with a
     reason to ``reject_table``, then one audit row per file to ``audit_table``
     -- so an audit row is only written once its data has landed.  All audit
@@ -293,14 +308,17 @@ def audited_ingest(lines: DataFrame, passengers_table: str, reject_table: str,
     """
     spark = lines.sparkSession
     run_ts = utc_run_ts(run_ts)
-    parsed = parse_lines(distinct_lines(lines)).persist()
+    passes = F.col("valid") if accept is None else F.col("valid") & F.coalesce(accept, F.lit(False))
+    parsed = parse_lines(lines).select(
+        *LINE_KEY, "pclass", "Sex", "TotalPassengers", "reason", "valid", passes.alias("passes"),
+        F.when(~F.col("valid"), F.col("text")).alias("text")).distinct().persist()
     try:
         data = parsed.where(F.col("line_no") > 1)
         append_table(data.where("valid").select("pclass", "Sex", "TotalPassengers"),
                      passengers_table)
         append_table(data.where(~F.col("valid"))
                      .select(*LINE_KEY, F.col("text").alias("line"), "reason"), reject_table)
-        audit = counts_per_file(parsed).withColumn("timestamp", run_ts_literal(run_ts))
+        audit = counts_per_file(parsed, F.col("passes")).withColumn("timestamp", run_ts_literal(run_ts))
         append_table(audit, audit_table)
     finally:
         parsed.unpersist()
@@ -349,7 +367,9 @@ def audited_ingest_once(lines: DataFrame, passengers_table: str, reject_table: s
             spark.table(audit_table).where(F.col("timestamp") == stamp).limit(1).count():
         return spark.table(audit_table).where(F.col("timestamp") == stamp)
     key = run_key(run_ts)
-    parsed = parse_lines(distinct_lines(lines)).persist()
+    parsed = parse_lines(lines).select(
+        *LINE_KEY, "pclass", "Sex", "TotalPassengers", "reason", "valid",
+        F.when(~F.col("valid"), F.col("text")).alias("text")).distinct().persist()
     try:
         data = parsed.where(F.col("line_no") > 1)
         write_run_partition(data.where("valid").select("pclass", "Sex", "TotalPassengers"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.timestamps import compact_name, run_ts_literal, utc_run_ts
-from landfall.operators.numbering import with_row_number
 from landfall.plans.audit import latest_offset
 from landfall.session import new_database, new_run_dir
 from landfall.sinks.files import read_csv, stamped_folder, write_csv
@@ -23,12 +22,8 @@ from landfall.sinks.tables import append_table, table_exists, table_row_count
 from landfall.sources.tables import read_table, scan_query
 
 LEDGER_SCHEMA = "Total_Rows BIGINT, Timestamp TIMESTAMP"
-# Key search for the extract boundary: the band of candidate keys is ordered
-# exactly once it holds at most EXACT_BAND_ROWS keys; before that each pass
-# narrows it with an approximate quantile of relative error QUANTILE_ERROR.
-EXACT_BAND_ROWS = 100_000
+# Relative error of the quantiles that narrow the search for the extract boundary.
 QUANTILE_ERROR = 1e-3
-MAX_NARROWING_PASSES = 40
 # Run time of the registered report runs, fixed so their output is reproducible.
 REPORT_RUN_TS = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
 
@@ -56,14 +51,18 @@ class LoadReport:
     table_rows: int
 
 
-def load_csv(spark: SparkSession, path: str, schema: StructType | str, target: str) -> LoadReport:
+def load_csv(spark: SparkSession, path: str, schema: StructType | str, target: str,
+             multi_line: bool = False) -> LoadReport:
     """Append CSV files (one header line each) under a declared schema.
 
+    ``multi_line`` allows line breaks inside quoted fields; each file is then
+    read by one task, so leave it off for large files without such fields.
+
     Malformed rows fail the load before anything is appended.  The rows are
     counted while they are written; the report also gives the target's total.
     """
     rows = (spark.read.schema(schema)
-            .options(header="true", escape='"', mode="FAILFAST", multiLine="true")
+            .options(header="true", escape='"', mode="FAILFAST", multiLine=multi_line)
             .csv(path))
     loaded = append_table(rows, target)
     return LoadReport(loaded, table_row_count(spark, target))
@@ -97,15 +96,13 @@ def kth_key(keys: DataFrame, key: str, k: int, total: int):
     band's keys up to each in one aggregate, and keeps only the stretch that
     holds the answer -- a few hundred times smaller than before.  Each pass
     is two scans with filters and small aggregates; no rows are shuffled.
-    Once the band holds at most ``EXACT_BAND_ROWS`` keys they are ordered
-    exactly; should the band stop shrinking, its keys are numbered exactly.
+    Every pass removes a key at least, and the quantiles of a small band are
+    exact, so the search ends at the key.
     """
     band, below, size = keys, 0, total
     accuracy = int(round(1 / QUANTILE_ERROR))
     margin = 2 * QUANTILE_ERROR
-    for _ in range(MAX_NARROWING_PASSES):
-        if size <= EXACT_BAND_ROWS:
-            break
+    while True:
         wanted = (k - below) / size
         fractions = [max(0.0, wanted - margin), min(1.0, wanted + margin)]
         low, high = band.agg(F.percentile_approx(key, fractions, accuracy)).first()[0]
@@ -123,12 +120,6 @@ def kth_key(keys: DataFrame, key: str, k: int, total: int):
         else:
             band = band.where((F.col(key) > F.lit(low)) & (F.col(key) < F.lit(high)))
             below, size = below + counts["low"], counts["high"] - counts["low"] - 1
-    else:
-        numbered = with_row_number(band, key, "_rn")
-        return numbered.where(F.col("_rn") == k - below).first()[key]
-    # At most EXACT_BAND_ROWS keys remain, so at most that many are gathered.
-    smallest = band.orderBy(F.col(key).asc()).limit(k - below)
-    return smallest.agg(F.max(key)).first()[0]
 
 
 def incremental_extract(source: DataFrame, order_by: str, ledger_table: str, out_parent: str,
@@ -181,10 +172,3 @@ def export_iris_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = export_query(spark, "SELECT * FROM iris_samples", new_run_dir(spark, "exports"),
                           "iris_samples", {"iris_samples": samples}, REPORT_RUN_TS)
     return read_csv(spark, folder, samples.schema)
-
-
-def copy_lineitem(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append lineitem to a new table and read the table back."""
-    db = new_database(spark, "copy_table")
-    append_table(read_table(spark, tables_dir, "lineitem"), f"{db}.lineitem_copy")
-    return spark.table(f"{db}.lineitem_copy")

@@ -42,25 +42,39 @@ def append_table(df: DataFrame, table: str) -> int:
 
 
 def replace_table(df: DataFrame, table: str) -> int:
-    """Replace a table's rows; a failed run leaves the previous table intact.
-
-    The rows are written to a staging table first.  Only when that write has
-    committed is the old table renamed away, the staging table renamed in and
-    the old table dropped.  Assumes a single writer per table.
+    """Replace a table's rows; a failed run leaves the previous rows in place.
+
+    The rows are written to a new folder first.  Then the table is pointed to
+    that folder, which is one step of the catalog.  The previous folder stays,
+    since jobs that started earlier may still read it.  When the columns
+    change, a new table is registered over the folder and takes the old one's
+    name; if that fails, the old table gets its name back.  Assumes a single
+    writer per table.
     """
     spark = df.sparkSession
     suffix = uuid.uuid4().hex[:10]
-    staging = f"{table}__staging_{suffix}"
-    retired = f"{table}__retired_{suffix}"
     obs = Observation(f"replace_{suffix}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.saveAsTable(staging)
-    if table_exists(spark, table):
+    rows = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if not table_exists(spark, table):
+        rows.write.saveAsTable(table)
+        return int(obs.get["rows"])
+    database, _, name = table.replace("`", "").rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    folder = f"{home.rstrip('/')}/{name}__{suffix}"
+    rows.write.parquet(folder)
+    if spark.table(table).dtypes == df.dtypes:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    else:
+        staging, retired = f"{table}__staging_{suffix}", f"{table}__retired_{suffix}"
+        spark.sql(f"CREATE TABLE {staging} USING parquet LOCATION '{folder}'")
         spark.sql(f"ALTER TABLE {table} RENAME TO {retired}")
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+        try:
+            spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+        except Exception:
+            spark.sql(f"ALTER TABLE {retired} RENAME TO {table}")
+            raise
         spark.sql(f"DROP TABLE {retired}")
-    else:
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
-    # Cached file listings of the old table must not outlive the swap.
+    # Cached file listings of the old rows must not outlive the swap.
     spark.catalog.refreshTable(table)
     return int(obs.get["rows"])
 

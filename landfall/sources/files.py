@@ -18,7 +18,8 @@ def raw_lines(reader) -> DataFrame:
     """Select line text, file path and block start from a text reader's frame."""
     return reader.select(F.col("value").alias("line"),
                          F.col("_metadata.file_path").alias("_path"),
-                         F.col("_metadata.file_block_start").alias("_block"))
+                         F.col("_metadata.file_block_start").alias("_block"),
+                         F.col("_metadata.file_modification_time").alias("landed_at"))
 
 
 def number_by_block(lines: DataFrame) -> DataFrame:
@@ -56,7 +57,9 @@ def absolute_path(spark: SparkSession, path: str) -> str:
 
 
 def read_lines(spark: SparkSession, root: str, skip_header: bool = True) -> DataFrame:
-    """Every line of the files below ``root``: ``file_name, line_no, line``.
+    """Every line of the files below ``root``: ``file_name, line_no, line, landed_at``.
+
+    ``landed_at`` is when the file was last modified.
 
     ``file_name`` is the path below ``root``; lines split on ``\\n`` only.
     With ``skip_header`` each file's first line is dropped.
@@ -65,7 +68,7 @@ def read_lines(spark: SparkSession, root: str, skip_header: bool = True) -> Data
               .option("lineSep", "\n").load(root))
     numbered = number_by_block(raw_lines(reader))
     out = numbered.select(path_below(F.col("_path"), absolute_path(spark, root)).alias("file_name"),
-                          "line_no", "line")
+                          "line_no", "line", "landed_at")
     return out.where(F.col("line_no") > 1) if skip_header else out
 
 

@@ -65,12 +65,12 @@ class PagedApiSource(DataSource):
         return PagedApiReader(self.options, schema)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by executors (once per SparkContext)."""
-    key = id(spark.sparkContext)
+    key = spark.sparkContext.applicationId
     if key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))

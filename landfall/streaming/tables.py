@@ -19,6 +19,7 @@ from landfall.operators.latest import latest_per_key
 from landfall.plans.docks import month_totals
 from landfall.sinks.files import read_csv, write_csv
 from landfall.sinks.tables import append_table, replace_table, table_exists, write_batch
+from landfall.streaming.files import ANY_AGE
 
 CONTACT_VALUES = ["Name", "Email", "Level__c", "Title"]
 CONTACT_ORDER = ["fetched_at", "page_id", "pos"]
@@ -26,7 +27,8 @@ CONTACT_ORDER = ["fetched_at", "page_id", "pos"]
 
 def read_landed_parquet(spark: SparkSession, landing_dir: str, schema: StructType,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = (spark.readStream.schema(schema).option("recursiveFileLookup", "true"))
+    reader = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+              .option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir)

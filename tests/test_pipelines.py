@@ -59,9 +59,8 @@ def test_kth_key_every_way(spark, monkeypatch):
     keys = sorted({(k * 7919) % 100_003 * (1 + (k % 5 == 0) * 1000) for k in range(1, 3001)})
     src = spark.createDataFrame([(k,) for k in keys], "k BIGINT").repartition(6)
     want = {r: keys[r - 1] for r in (1, 2, 1500, len(keys) - 1, len(keys))}
-    for band_rows, passes in ((10**9, 40), (10, 40), (10, 0), (10, 1)):
-        monkeypatch.setattr(pipelines, "EXACT_BAND_ROWS", band_rows)
-        monkeypatch.setattr(pipelines, "MAX_NARROWING_PASSES", passes)
+    for error in (1e-3, 0.05):  # coarser quantiles need more passes
+        monkeypatch.setattr(pipelines, "QUANTILE_ERROR", error)
         for rank, key in want.items():
             got = pipelines.kth_key(src, "k", rank, len(keys))
             assert got == key and isinstance(got, int)
@@ -138,3 +137,29 @@ def test_failed_replace_keeps_old_rows(spark):
     with pytest.raises(Exception):
         replace_table(broken, f"{db}.r")
     assert sorted(r.k for r in spark.table(f"{db}.r").collect()) == [0, 1, 2]
+
+
+@pytest.mark.parametrize("column", ["k", "other"])
+@pytest.mark.parametrize("step", ["SET LOCATION", "CREATE TABLE", "__retired", "__staging"])
+def test_replace_that_fails_at_any_step_keeps_old_rows(spark, monkeypatch, step, column):
+    db = new_database(spark, "t_steps")
+    replace_table(spark.range(3).withColumnRenamed("id", "k"), f"{db}.r")
+    run, failed = type(spark).sql, []
+
+    def sql(self, query, *args, **kwargs):
+        if step in query and not failed:
+            failed.append(query)
+            raise RuntimeError("made to fail")
+        return run(self, query, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", sql)
+    try:
+        replace_table(spark.range(9).withColumnRenamed("id", column), f"{db}.r")
+    except RuntimeError:
+        assert sorted(r.k for r in spark.table(f"{db}.r").collect()) == [0, 1, 2]
+    else:
+        assert not failed
+        assert spark.table(f"{db}.r").columns == [column]
+        assert spark.table(f"{db}.r").count() == 9
+        assert append_table(spark.range(1).withColumnRenamed("id", column), f"{db}.r") == 1
+        assert spark.table(f"{db}.r").count() == 10

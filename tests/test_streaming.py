@@ -86,3 +86,16 @@ def test_month_totals_stream_matches_batch(spark, scratch):
                                       os.path.join(scratch, "ck"), f"{db}.totals", 1)
     got = {r.Month: r.Total_number_of_docks for r in spark.table(f"{db}.totals").collect()}
     assert got == {1: 10, 2: 3, 3: None, None: 4}
+
+
+def test_files_older_than_a_week_are_still_read(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    db = new_database(spark, "t_old_file")
+    targets = pax_stream.StreamTargets(f"{db}.pax", f"{db}.audit")
+    now = dt.datetime.now(UTC)
+    for i, age in enumerate((dt.timedelta(0), dt.timedelta(days=10))):
+        # Made-up delivery for the test.
+        path = _land(landing, f"in/pax_{i}.csv", now - age, ["pclass,Sex,TotalPassengers", f"{i},f,1"])
+        os.utime(path, ((now - age).timestamp(),) * 2)
+        pax_stream.ingest_landed_files(spark, landing, os.path.join(scratch, "ck"), targets, 10)
+    assert sorted(r.pclass for r in pax_stream.ingested_rows(spark, targets).collect()) == [0, 1]
