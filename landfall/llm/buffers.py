@@ -25,7 +25,7 @@ MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str,
-           max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+           max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``max_bytes`` of ``column`` at most."""
     for batch in batches:
         if not batch.num_rows:

@@ -20,7 +20,7 @@ import pyarrow as pa
 
 from landfall.llm.buffers import text_bytes, word_hashes
 
-MAX_CHUNKS = 800_000
+MAX_CHUNKS = 400_000
 
 BREAK = np.zeros(256, dtype=bool)
 BREAK[[0x20, 0x0A]] = True
@@ -98,7 +98,7 @@ class ChunkStore:
         return self.ids[source], before[bounds]
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def tokenizer_chunks(path: str) -> ChunkStore:
     """The store of a ``tokenizers`` file, one per Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel

@@ -171,7 +171,7 @@ class _Model:
                          for row in found], axis=1)
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _model(samples: tuple[tuple[str, str], ...]) -> _Model:
     return _Model(samples)
 

@@ -45,8 +45,8 @@ COVER = (0, 1, 3, 9)
 ANCHOR = WINDOW - PERIOD + 1
 
 #: Characters of text in a slice, and hashes in a bucket, on average.
-SLICE_CHARS = 8_000_000
-BUCKET_HASHES = 1_000_000
+SLICE_CHARS = 4_000_000
+BUCKET_HASHES = 500_000
 
 HASH_FACTOR, BUCKET_FACTOR = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 

@@ -191,7 +191,7 @@ class PieceEncoder:
         return ids
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _worker_state(path: str) -> tuple[PieceEncoder, ChunkStore]:
     encoder = PieceEncoder(path)
     return encoder, ChunkStore(encoder.encode, encoder.starts)
