@@ -20,7 +20,7 @@ import pyarrow as pa
 
 from landfall.llm.buffers import text_bytes, word_hashes
 
-MAX_CHUNKS = 400_000
+MAX_CHUNKS = 600_000
 
 BREAK = np.zeros(256, dtype=bool)
 BREAK[[0x20, 0x0A]] = True
