@@ -9,6 +9,10 @@ and the links of all passes are united.
 A vector carries its place in every pass, so a task can tell whether an
 earlier pass has compared a pair already.  Links are therefore counted once
 without listing the pairs, and each tile sends one link per vector.
+
+Equal vectors are compared as one that counts for all of them.  A group that
+still holds more vectors than a window does is compared once more, block by
+block, because no single pass brings all its pairs together.
 """
 
 from __future__ import annotations
@@ -53,6 +57,14 @@ def _keys(rows: DataFrame, passes: int) -> DataFrame:
     return rows.mapInArrow(project, "id long, label string, dim long, pass long, key long")
 
 
+def _units(column: pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length, scaled to length 1."""
+    vectors = matrix(column)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)  # so that no square overflows
+    vectors /= np.sqrt((vectors ** 2).sum(axis=1, keepdims=True))
+    return vectors
+
+
 def _tile_links(table: pa.Table, min_cosine: float, reach: int, end: int) -> pa.Table:
     """Links of a tile's vectors, before place ``end``, to later ones.
 
@@ -68,9 +80,7 @@ def _tile_links(table: pa.Table, min_cosine: float, reach: int, end: int) -> pa.
     pairs: list[np.ndarray] = []
     for kind in np.unique(group[:own]):
         some = np.flatnonzero(group == kind)
-        vectors = matrix(table["vector"].take(pa.array(some)))
-        vectors /= np.abs(vectors).max(axis=1, keepdims=True)  # so that no square overflows
-        vectors /= np.sqrt((vectors ** 2).sum(axis=1, keepdims=True))
+        vectors = _units(table["vector"].take(pa.array(some)))
         for a in range(0, int(np.searchsorted(some, own)), STRIP):
             b = min(a + STRIP, int(np.searchsorted(some, own)))
             i, j = np.nonzero(vectors[a:b] @ vectors[a:].T >= min_cosine)
@@ -82,7 +92,9 @@ def _tile_links(table: pa.Table, min_cosine: float, reach: int, end: int) -> pa.
                 i, j = i[new], j[new]
             pairs.append(np.stack([i, j]))
     i, j = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), dtype=np.int64)
-    links = np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
+    copies = np.asarray(table["copies"])
+    links = (np.bincount(i, copies[j], len(ids))
+             + np.bincount(j, copies[i], len(ids))).astype(np.int64)
     order = np.argsort(ids)
     rank = np.empty(len(ids), dtype=np.int64)
     rank[order] = np.arange(len(ids))
@@ -98,6 +110,46 @@ def _tile_links(table: pa.Table, min_cosine: float, reach: int, end: int) -> pa.
     return pa.table({"id": ids[some], "n": links[some], "to": ids[order][lowest[rank]][some]})
 
 
+def _block_links(table: pa.Table, min_cosine: float) -> pa.Table:
+    """Links between two blocks of one group, or within one block."""
+    blocks = np.asarray(table["block"])
+    one, other = (table.filter(pa.array(blocks == b)) for b in (blocks.min(), blocks.max()))
+    same = blocks.min() == blocks.max()
+    left, right = _units(one["vector"]), _units(other["vector"])
+    copies = [np.asarray(t["copies"], dtype=np.float64) for t in (one, other)]
+    links = [np.zeros(len(left)), np.zeros(len(right))]
+    for a in range(0, len(left), STRIP):
+        near = (left[a:a + STRIP] @ right.T >= min_cosine).astype(np.float64)
+        if same:
+            near[np.arange(len(near)), a + np.arange(len(near))] = 0
+        links[0][a:a + STRIP] = near @ copies[1]
+        links[1] += copies[0][a:a + STRIP] @ near
+    parts = [pa.table({"id": t["id"], "n": n.astype(np.int64)})
+             for t, n in zip((one, other), links)]
+    return parts[0] if same else pa.concat_tables(parts)
+
+
+def _large_group_links(vectors: DataFrame, components: DataFrame, min_cosine: float,
+                       reach: int) -> DataFrame:
+    """``id, n``: exact link counts within groups of more than ``reach`` vectors."""
+    large = components.groupBy("component").count().where(F.col("count") > reach)
+    blocks = F.ceil(F.col("count") / reach)
+    members = components.join(large, "component").withColumnRenamed("node", "id") \
+        .join(vectors.select("id", "vector", "copies"), "id") \
+        .withColumn("block", F.pmod(F.xxhash64("id"), blocks)) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+
+    def compare(table: pa.Table) -> pa.Table:
+        if table["low"][0] != table["high"][0] and len(table["block"].unique()) == 1:
+            return table.select(["id"]).append_column("n", pa.array([0] * len(table), pa.int64()))
+        return _block_links(table, min_cosine)
+
+    return members.withColumn("low", F.least("block", "other")) \
+        .withColumn("high", F.greatest("block", "other")) \
+        .groupBy("component", "low", "high").applyInArrow(compare, "id long, n long") \
+        .groupBy("id").agg(F.sum("n").alias("exact"))
+
+
 def near_duplicates(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                     label_col: str = "label", min_cosine: float = MIN_COSINE,
                     passes: int = PASSES, reach: int = REACH) -> DataFrame:
@@ -116,9 +168,15 @@ def near_duplicates(df: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     named = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"),
                       F.col(label_col).cast("string").alias("label"))
     nonzero = F.exists("vector", lambda x: x != 0)
-    rows = one_vector_per_id(named.where(F.col("label").isNotNull() & usable(F.col("vector"))
-                                         & nonzero), "label", "vector") \
-        .withColumn("dim", F.size("vector").cast("long"))
+    single = one_vector_per_id(named.where(F.col("label").isNotNull() & usable(F.col("vector"))
+                                           & nonzero), "label", "vector")
+    rows = single.groupBy("label", "vector") \
+        .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")) \
+        .withColumn("dim", F.size("vector").cast("long")).checkpoint()
+    repeated = rows.where("copies > 1").select("label", "vector", F.col("id").alias("first"), "copies")
+    # Both joins that bring copies back read checkpoints, so that the planner can split a hot one.
+    firsts = single.join(repeated, ["label", "vector"]).select("id", "first", "copies")
+
     order = ["pass", "label", "dim", "key", "id"]
     placed = with_row_number(_keys(rows, passes), order, "place")
     places = placed.groupBy("id").agg(F.sort_array(F.collect_list("place")).alias("places"))
@@ -132,13 +190,19 @@ def near_duplicates(df: DataFrame, id_col: str = "vec_id", vector_col: str = "em
 
     links = dealt.groupBy("pass", "tile").applyInArrow(compare, "id long, n long, to long") \
         .checkpoint()
-    counts = links.groupBy("id").agg(F.sum("n").alias("n"))
     components = connected_components(links, "id", "to")
-    return named.select("id").join(counts, "id", "left") \
-        .join(components.withColumnRenamed("node", "id"), "id", "left") \
-        .select(F.col("id").alias("vec_id"), F.coalesce("n", F.lit(0)).alias("n_links"),
-                F.coalesce("component", "id").alias("component_id"),
-                F.coalesce(F.col("id") == F.coalesce("component", "id"), F.lit(True)).alias("kept"))
+    found = links.groupBy("id").agg(F.sum("n").alias("n")) \
+        .join(_large_group_links(rows, components, min_cosine, reach), "id", "left") \
+        .join(components.withColumnRenamed("node", "id"), "id") \
+        .select(F.col("id").alias("first"), F.coalesce("exact", "n").alias("n"), "component") \
+        .checkpoint()
+    component = F.coalesce("component", "first")
+    return named.select("id").join(firsts, "id", "left") \
+        .withColumn("first", F.coalesce("first", "id")).join(found, "first", "left") \
+        .select(F.col("id").alias("vec_id"),
+                (F.coalesce("n", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+                component.alias("component_id"),
+                F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
 def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

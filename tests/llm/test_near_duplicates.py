@@ -89,7 +89,7 @@ def test_vector_links_equal_all_pairs(spark):
     linked = [(a, b) for a in units for b in units if a < b and len(units[a]) == len(units[b])
               and rows[a]["label"] == rows[b]["label"] and units[a] @ units[b] >= 0.98]
     want = groups(rows, linked)
-    for reach in (1024, 100):
+    for reach in (1024, 100, 20):  # the largest groups exceed the last one
         got = {r["vec_id"]: r
                for r in vector_duplicates.near_duplicates(frame, reach=reach).collect()}
         assert {i: r["component_id"] for i, r in got.items()} == want
