@@ -116,12 +116,12 @@ def snapshot(pages: DataFrame, target: str, quarantine_table: str | None = None)
     return pages.sparkSession.table(target)
 
 
-def api_snapshot(spark: SparkSession, fetcher: str, pages: int, target: str,
+def api_snapshot(spark: SparkSession, fetcher: str, pages: int | None, target: str,
                  params: dict | None = None, quarantine_table: str | None = None) -> DataFrame:
     """Fetch every page of one API query in parallel and snapshot its records.
 
     ``fetcher`` names the page-fetch function (``module:function``) that the
-    executors call for pages 1..``pages``; see ``landfall.sources.paged_api``.
+    executors call for every page; ``pages`` may be None; see ``landfall.sources.paged_api``.
     """
     from landfall.sources.paged_api import read_pages
 

@@ -4,12 +4,12 @@ Each page is one input partition, so a fetch of many pages spreads across
 the cluster and no page passes through the driver.  The pages are fetched by
 a function the caller names as ``module:function``; it is imported on the
 executor and called as ``fetch(page_no, **params) -> str`` (the raw body).
-Page numbers must be known in advance (``pages`` = count, numbered from 1);
-for a cursor-only API, land the pages as files first and parse them with
-``landfall.functions.json_pages``.
+Pages are numbered from 1.  Their number is ``pages`` or, without it, worked
+out from the first page; for a cursor-only API, land the pages as files first
+and parse them with ``landfall.functions.json_pages``.
 
     from landfall.sources.paged_api import read_pages
-    pages = read_pages(spark, "mypkg.api:fetch_contacts", pages=120,
+    pages = read_pages(spark, "mypkg.api:fetch_contacts",
                        params={"query": "SELECT Id, Name FROM Contact"})
 """
 
@@ -21,6 +21,7 @@ import json
 import os
 import tempfile
 import zipfile
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -29,6 +30,11 @@ PAGE_SCHEMA = "page_no BIGINT, fetched_at TIMESTAMP, body STRING"
 SOURCE_NAME = "landfall_paged_api"
 
 
+def _load(fetcher: str) -> Callable[..., str]:
+    module_name, _, function_name = fetcher.partition(":")
+    return getattr(importlib.import_module(module_name), function_name)
+
+
 class PagePartition(InputPartition):
     def __init__(self, page_no: int):
         super().__init__(page_no)
@@ -45,9 +51,7 @@ class PagedApiReader(DataSourceReader):
         return [PagePartition(n) for n in range(1, self.pages + 1)]
 
     def read(self, partition):
-        module_name, _, function_name = self.fetcher.partition(":")
-        fetch = getattr(importlib.import_module(module_name), function_name)
-        body = fetch(partition.page_no, **self.params)
+        body = _load(self.fetcher)(partition.page_no, **self.params)
         yield (partition.page_no, dt.datetime.now(dt.timezone.utc), body)
 
 
@@ -85,9 +89,26 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
-def read_pages(spark: SparkSession, fetcher: str, pages: int,
+def count_pages(fetcher: str, params: dict | None = None) -> int:
+    """How many pages a query has, by its first page's ``totalSize`` and records.
+
+    All pages but the last must be of one size.  An empty result is one page.
+    """
+    first = json.loads(_load(fetcher)(1, **(params or {})))
+    total, size = int(first["totalSize"]), len(first["records"])
+    if total and not size:
+        raise ValueError(f"the first page has none of the {total} records")
+    return max(1, -(-total // max(size, 1)))
+
+
+def read_pages(spark: SparkSession, fetcher: str, pages: int | None = None,
                params: dict | None = None) -> DataFrame:
-    """Fetch pages 1..``pages`` in parallel; one row per page."""
+    """Fetch all pages in parallel; one row per page.
+
+    Without ``pages`` the first page is fetched once beforehand to count them.
+    """
+    if pages is None:
+        pages = count_pages(fetcher, params)
     ship_package(spark)
     spark.dataSource.register(PagedApiSource)
     return (spark.read.format(SOURCE_NAME)

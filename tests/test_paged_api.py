@@ -3,9 +3,11 @@
 import json
 import os
 
+import pytest
+
 from landfall.plans import contacts
 from landfall.session import new_database
-from landfall.sources.paged_api import read_pages
+from landfall.sources.paged_api import count_pages, read_pages
 
 
 def _serve(folder, bodies):
@@ -39,3 +41,20 @@ def test_every_page_is_fetched_in_its_own_partition(spark, scratch):
         [("A", "Ann", "a@x.org", "1", "t"), ("B", "Bo", None, "2", None),
          ("C", "Cy", "c@x.org", "1", "u")], key=repr)
     assert spark.table(f"{db}.quarantine").count() == 1
+
+
+@pytest.mark.parametrize("sizes", [[3, 3, 1], [3, 3], [2], [0]])
+def test_pages_are_counted_from_the_first_one(spark, scratch, sizes):
+    # Made-up API pages for the test; the last one may be short.
+    bodies = {n: json.dumps({"totalSize": sum(sizes), "records": [{"Id": f"{n}-{i}"} for i in range(size)]})
+              for n, size in enumerate(sizes, 1)}
+    _serve(scratch, bodies)
+    pages = read_pages(spark, "landfall.sources.paged_api:fetch_page_file", params={"folder": scratch})
+    assert sorted((r.page_no, r.body) for r in pages.collect()) == sorted(bodies.items())
+
+
+def test_records_missing_from_the_first_page_are_an_error(scratch):
+    # A made-up page that announces records but holds none.
+    _serve(scratch, {1: '{"totalSize": 5, "records": []}'})
+    with pytest.raises(ValueError, match="none of the 5 records"):
+        count_pages("landfall.sources.paged_api:fetch_page_file", {"folder": scratch})
