@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.buffers import slices
 from landfall.llm.chunks import tokenizer_chunks
+from landfall.session import shared_dir
 from landfall.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -82,4 +83,7 @@ def context_totals(histogram: DataFrame) -> DataFrame:
 def document_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token totals of all documents for every context limit that matters."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return context_totals(length_histogram(read_table(spark, tables_dir, "documents"), path))
+    shared_dir(spark)
+    # Two parts of the totals read the histogram; the texts are encoded once for both.
+    histogram = length_histogram(read_table(spark, tables_dir, "documents"), path).checkpoint()
+    return context_totals(histogram)
