@@ -278,6 +278,24 @@ def identity_clusters(pages: DataFrame) -> DataFrame:
     return labelled.join(sizes, "cluster_id").select("Id", "cluster_id", "cluster_size")
 
 
+def email_changes(pages: DataFrame) -> DataFrame:
+    """Contacts whose email differs from the previous fetch, with both domains.
+
+    Gaining or losing an address is a change; case and outer spaces are not.
+    """
+    recs = records(pages).where(F.col("Id").isNotNull())
+    current = record_per_run(recs).select("run_id", "Id", normalized_email(F.col("Email")).alias("email"))
+    # The run list has one row per fetch.
+    following = _runs_with_previous(pages).where(F.col("prev_run_id").isNotNull()).select(
+        F.col("run_id").alias("next_run_id"), F.col("prev_run_id").alias("run_id"))
+    before = current.join(following, "run_id").select(
+        F.col("next_run_id").alias("run_id"), "Id", F.col("email").alias("old_email"))
+    return (current.join(before, ["run_id", "Id"])
+            .where(~F.col("email").eqNullSafe(F.col("old_email")))
+            .select("run_id", "Id", email_domain(F.col("old_email")).alias("old_domain"),
+                    email_domain(F.col("email")).alias("new_domain")))
+
+
 # --------------------------------------------------------------------------
 # Queries over a folder of tables
 # --------------------------------------------------------------------------
@@ -342,3 +360,7 @@ def contact_api_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contact_page_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_gaps(_pages(spark, tables_dir))
+
+
+def contact_email_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return email_changes(_pages(spark, tables_dir))

@@ -8,10 +8,13 @@ as stored: NULL is a group of its own and out-of-range months stay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.text import trim_whitespace
+from landfall.operators.in_force import totals_in_force
 from landfall.operators.latest import latest_per_key
+from landfall.operators.numbering import with_row_number
 from landfall.session import new_database
 from landfall.sinks.tables import replace_table
 from landfall.sources.tables import read_table
@@ -102,6 +105,68 @@ def station_median(docks: DataFrame) -> DataFrame:
                  .cast("bigint").alias("median_docks")))
 
 
+def month_records(docks: DataFrame) -> DataFrame:
+    """Each station's last record of every calendar month, with a normalised status.
+
+    Rows with a month outside 1..12 are left out.  ``month_no`` counts months
+    without a break over the turn of the year.
+    """
+    status = F.lower(trim_whitespace(F.col("status")))
+    last = latest_per_key(docks.where(F.col("data_file_month").between(1, 12)),
+                          ["station_id", "data_file_year", "data_file_month"],
+                          ["modified_at", "snapshot_id"], ["status", "number_of_docks"])
+    return (last.withColumn("status", F.when(status != "", status))
+            .withColumn("month_no", F.col("data_file_year") * 12 + F.col("data_file_month") - 1))
+
+
+def capacity_by_month(docks: DataFrame) -> DataFrame:
+    """Stations and docks per month and status, each station by its last record so far."""
+    totals = totals_in_force(month_records(docks), ["station_id"], "month_no", ["status"],
+                             ["number_of_docks"], "stations")
+    month = F.pmod("month_no", F.lit(12))
+    return totals.select(((F.col("month_no") - month) / 12).cast("bigint").alias("year"),
+                         (month + 1).cast("bigint").alias("month"), "status", "stations",
+                         F.col("number_of_docks").alias("docks"))
+
+
+def station_status_history(docks: DataFrame) -> DataFrame:
+    """Stretches of consecutive months in which a station's status and docks stayed the same.
+
+    A month without a record ends the stretch.
+    """
+    by_station = Window.partitionBy("station_id").orderBy("month_no")
+    value = F.struct("status", "number_of_docks")
+    goes_on = ((F.lag("month_no").over(by_station) == F.col("month_no") - 1)
+               & F.lag(value).over(by_station).eqNullSafe(value))
+    marked = month_records(docks).withColumn("_new", F.when(goes_on, 0).otherwise(1)) \
+        .withColumn("_stretch", F.sum("_new").over(by_station))
+    month = F.struct("data_file_year", "data_file_month")
+    stretches = marked.groupBy("station_id", "_stretch").agg(
+        F.min(month).alias("_from"), F.max(month).alias("_to"),
+        F.count(F.lit(1)).alias("months"), F.first(value).alias("_value"))
+    return stretches.select(
+        "station_id",
+        F.col("_from.data_file_year").alias("from_year"),
+        F.col("_from.data_file_month").alias("from_month"),
+        F.col("_to.data_file_year").alias("to_year"),
+        F.col("_to.data_file_month").alias("to_month"),
+        "months", "_value.status", "_value.number_of_docks")
+
+
+def month_member_list(docks: DataFrame) -> DataFrame:
+    """Every record's place among its month's records, in snapshot_id order.
+
+    All records are numbered at once and each month's first number is taken
+    off, so a month of any size is spread over many tasks.
+    """
+    numbered = with_row_number(docks.select(F.col("data_file_month").alias("month"),
+                                            "snapshot_id"), ["month", "snapshot_id"], "_rn")
+    months = numbered.groupBy(F.col("month").alias("_month")).agg(
+        F.min("_rn").alias("_first"), F.count(F.lit(1)).alias("n"))
+    return numbered.join(months, F.col("month").eqNullSafe(F.col("_month"))).select(
+        "month", (F.col("_rn") - F.col("_first") + 1).alias("position"), "snapshot_id", "n")
+
+
 # --------------------------------------------------------------------------
 # Queries over a folder of tables
 # --------------------------------------------------------------------------
@@ -141,3 +206,15 @@ def dock_month_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dock_station_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_median(_docks(spark, tables_dir))
+
+
+def dock_capacity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return capacity_by_month(_docks(spark, tables_dir))
+
+
+def dock_station_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_status_history(_docks(spark, tables_dir))
+
+
+def dock_month_member_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return month_member_list(_docks(spark, tables_dir))

@@ -181,6 +181,20 @@ def species_classifier(samples: DataFrame, holdout_modulus: int = 10) -> DataFra
     return scored.select("sample_id", "held_out", names.alias("predicted"))
 
 
+def repeated_samples(samples: DataFrame) -> DataFrame:
+    """Each sample with the same measurements and label as another, and the first such sample.
+
+    Groups are counted map-side and joined back, so one of any size is never
+    gathered in one task.  NULLs compare equal.
+    """
+    alike = [*MEASUREMENTS, "species"]
+    groups = samples.groupBy(*[F.col(c).alias(f"_{c}") for c in alike]).agg(
+        F.min("sample_id").alias("first_sample_id"), F.count(F.lit(1)).alias("copies")) \
+        .where(F.col("copies") >= 2)
+    return samples.join(groups, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in alike]) \
+        .select("sample_id", "first_sample_id", "copies")
+
+
 # --------------------------------------------------------------------------
 # Queries over a folder of tables
 # --------------------------------------------------------------------------
@@ -231,3 +245,7 @@ def iris_species_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def iris_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_variants(_samples(spark, tables_dir))
+
+
+def iris_repeated_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repeated_samples(read_table(spark, tables_dir, "iris_samples"))

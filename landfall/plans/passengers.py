@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from landfall.functions.text import (
     drop_one_cr, split_fields, strict_bigint, trim_whitespace)
 from landfall.functions.timestamps import run_ts_literal, utc_date, utc_run_ts
-from landfall.session import new_database
+from landfall.session import new_database, shared_dir
 from landfall.sinks.tables import append_table
 from landfall.sources.tables import read_table
 
@@ -34,6 +34,13 @@ PORT_ALLOW_LIST = ["PORTMERE", "SALTWICK"]
 # Run time of the registered report runs, fixed so their output is reproducible.
 REPORT_RUN_TS = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
 
+# Run time of the registered catch-up; deliveries that land later wait for the next one.
+CATCHUP_RUN_TS = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+
+# Spellings of the Sex field, trimmed and lower-cased.
+FEMALE_LABELS = ["female", "f", "femme", "mujer"]
+MALE_LABELS = ["male", "m", "männlich"]
+
 DELIVERY = ["file_name", "landed_at"]
 LINE_KEY = ["file_name", "landed_at", "line_no"]
 
@@ -384,6 +391,43 @@ def audited_ingest_once(lines: DataFrame, passengers_table: str, reject_table: s
     return spark.table(audit_table).where(F.col("timestamp") == stamp)
 
 
+def sex_labels(lines: DataFrame) -> DataFrame:
+    """Every spelling of the Sex field in valid lines, its canonical sex and its lines."""
+    label = F.lower(trim_whitespace(F.col("sex_raw")))
+    sex = F.when(label.isin(FEMALE_LABELS), "female").when(label.isin(MALE_LABELS), "male")
+    return (data_lines(lines, "valid", F.col("Sex").alias("sex_raw")).where("valid")
+            .groupBy("sex_raw").agg(F.count(F.lit(1)).alias("lines"))
+            .select("sex_raw", sex.alias("sex"), "lines"))
+
+
+def uncovered_deliveries(lines: DataFrame, audit_log: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Deliveries landed by ``run_ts`` that no audit row of their file is as recent as."""
+    audited = audit_log.groupBy("file_name").agg(F.max("timestamp").alias("_audited_at"))
+    landed = lines.where(F.col("landed_at") <= run_ts_literal(run_ts)).select(*DELIVERY).distinct()
+    return (landed.join(audited, "file_name", "left")
+            .where(F.col("_audited_at").isNull() | (F.col("_audited_at") < F.col("landed_at")))
+            .select(*DELIVERY))
+
+
+def catchup_ingest(lines: DataFrame, passengers_table: str, reject_table: str, audit_table: str,
+                   run_ts: dt.datetime) -> DataFrame:
+    """Audited ingest of the deliveries that ``audit_table`` does not cover yet.
+
+    Returns one audit row per file with such a delivery, and their number.  The
+    run's own audit rows cover them, so a second run finds nothing to do.
+    """
+    spark = lines.sparkSession
+    run_ts = utc_run_ts(run_ts)
+    shared_dir(spark)
+    # Written down first: the audit table changes during the ingest.
+    missed = uncovered_deliveries(lines, spark.table(audit_table), run_ts).checkpoint()
+    audit = audited_ingest(lines.join(missed, DELIVERY, "left_semi"), passengers_table,
+                           reject_table, audit_table, run_ts)
+    per_file = missed.groupBy("file_name").agg(F.count(F.lit(1)).alias("deliveries"))
+    return per_file.join(audit, "file_name").select(
+        "file_name", "deliveries", "success", "error", "total", "timestamp")
+
+
 # --------------------------------------------------------------------------
 # Queries over a folder of tables
 # --------------------------------------------------------------------------
@@ -461,3 +505,15 @@ def audited_passenger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = new_database(spark, "passenger_ingest")
     return audited_ingest(_lines(spark, tables_dir), f"{db}.passengers",
                           f"{db}.passenger_rejects", f"{db}.audit_log", REPORT_RUN_TS)
+
+
+def passenger_sex_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sex_labels(_lines(spark, tables_dir))
+
+
+def passenger_catchup_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catch up on missed deliveries, starting from a copy of the audit log."""
+    db = new_database(spark, "passenger_catchup")
+    append_table(read_table(spark, tables_dir, "audit_log"), f"{db}.audit_log")
+    return catchup_ingest(_lines(spark, tables_dir), f"{db}.passengers",
+                          f"{db}.passenger_rejects", f"{db}.audit_log", CATCHUP_RUN_TS)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from landfall.functions.timestamps import compact_name, run_ts_literal, utc_run_
 from landfall.plans.audit import latest_offset
 from landfall.session import new_database, new_run_dir
 from landfall.sinks.files import read_csv, stamped_folder, write_csv
-from landfall.sinks.tables import append_table, table_exists, table_row_count
+from landfall.sinks.tables import append_table, replace_table, table_exists, table_row_count
 from landfall.sources.tables import read_table, scan_query
 
 LEDGER_SCHEMA = "Total_Rows BIGINT, Timestamp TIMESTAMP"
@@ -26,6 +27,10 @@ LEDGER_SCHEMA = "Total_Rows BIGINT, Timestamp TIMESTAMP"
 QUANTILE_ERROR = 1e-3
 # Run time of the registered report runs, fixed so their output is reproducible.
 REPORT_RUN_TS = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
+# Summary tables: name, source table, group column and summed column.
+SUMMARIES = [("docks_by_district", "dock_snapshots", "council_district", "number_of_docks"),
+             ("nurses_by_week", "staffing_reports", "report_date", "nurses"),
+             ("errors_by_file", "audit_log", "file_name", "error")]
 
 
 # --------------------------------------------------------------------------
@@ -162,6 +167,21 @@ def incremental_extract(source: DataFrame, order_by: str, ledger_table: str, out
     return ExtractResult(offset, exported, offset + exported, folder)
 
 
+# --------------------------------------------------------------------------
+# Summary tables
+# --------------------------------------------------------------------------
+
+def rebuild_summary(source: DataFrame, group: str, value: str, target: str) -> DataFrame:
+    """Replace ``target`` with the total of ``value`` per ``group``; returns it read back.
+
+    NULL is a group of its own, and a total is NULL when all its values are.  A
+    failed run leaves the previous rows in place.
+    """
+    totals = source.groupBy(F.col(group).alias("group_value")).agg(F.sum(value).alias("total"))
+    replace_table(totals, target)
+    return source.sparkSession.table(target)
+
+
 # --------------------------------------------------------------------------
 # Queries over a folder of tables
 # --------------------------------------------------------------------------
@@ -172,3 +192,12 @@ def export_iris_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = export_query(spark, "SELECT * FROM iris_samples", new_run_dir(spark, "exports"),
                           "iris_samples", {"iris_samples": samples}, REPORT_RUN_TS)
     return read_csv(spark, folder, samples.schema)
+
+
+def summary_tables_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild three summary tables and return the rows of all of them."""
+    db = new_database(spark, "summaries")
+    rows = [rebuild_summary(read_table(spark, tables_dir, table), group, value, f"{db}.{name}")
+            .select(F.lit(name).alias("summary"), F.col("group_value").cast("string"), "total")
+            for name, table, group, value in SUMMARIES]
+    return functools.reduce(DataFrame.unionByName, rows)

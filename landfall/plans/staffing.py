@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.labels import state_code
 from landfall.functions.timestamps import compact_name
+from landfall.operators.in_force import totals_in_force
 from landfall.operators.latest import latest_per_key
 from landfall.session import new_database, new_run_dir
 from landfall.sinks.files import read_json_lines, write_json_lines
@@ -109,6 +110,34 @@ def copy_table(source: DataFrame, target: str) -> int:
     return append_table(source, target)
 
 
+def missing_weeks(reports: DataFrame) -> DataFrame:
+    """Facilities that skipped a week between their first and last reported week."""
+    week = F.date_trunc("week", "report_date").cast("date")
+    per_facility = reports.select("facility_id", week.alias("_week")).distinct() \
+        .groupBy("facility_id").agg(
+            F.min("_week").alias("first_week"), F.max("_week").alias("last_week"),
+            F.count(F.lit(1)).alias("reported_weeks"))
+    span = (F.datediff("last_week", "first_week") / 7 + 1).cast("bigint")
+    return per_facility.withColumn("missing_weeks", span - F.col("reported_weeks")) \
+        .where(F.col("missing_weeks") > 0)
+
+
+def totals_as_known(reports: DataFrame) -> DataFrame:
+    """Weekly staffing totals as they stood at the end of every month with submissions.
+
+    A submission counts from the first of the month after it arrived until the
+    first of the month after a later one for the same facility and week.
+    """
+    as_of = F.add_months(F.date_trunc("month", "reported_at").cast("date"), 1)
+    known = latest_per_key(reports.withColumn("as_of", as_of),
+                           ["facility_id", "report_date", "as_of"], ["reported_at", "report_id"],
+                           ["staff_total", "nurses", "physicians"])
+    totals = totals_in_force(known, ["facility_id", "report_date"], "as_of", ["report_date"],
+                             ["staff_total", "nurses", "physicians"], "facilities")
+    return totals.select("as_of", "report_date", "facilities", "staff_total", "nurses",
+                         "physicians")
+
+
 # --------------------------------------------------------------------------
 # Queries over a folder of tables
 # --------------------------------------------------------------------------
@@ -161,3 +190,11 @@ def staffing_append_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staffing_resubmissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resubmissions(_reports(spark, tables_dir))
+
+
+def staffing_missing_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return missing_weeks(_reports(spark, tables_dir))
+
+
+def staffing_totals_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return totals_as_known(_reports(spark, tables_dir))
