@@ -15,6 +15,7 @@ fields and fields 1 and 3 are signed 64-bit integers.  Valid lines become
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,6 +45,7 @@ MALE_LABELS = ["male", "m", "männlich"]
 DELIVERY = ["file_name", "landed_at"]
 LINE_KEY = ["file_name", "landed_at", "line_no"]
 
+PASSENGER_COLUMNS = ["pclass", "Sex", "TotalPassengers"]
 PASSENGERS_SCHEMA = "pclass BIGINT, Sex STRING, TotalPassengers BIGINT"
 AUDIT_SCHEMA = "file_name STRING, success BIGINT, error BIGINT, total BIGINT, timestamp TIMESTAMP"
 
@@ -358,9 +360,13 @@ def write_run_partition(df: DataFrame, table: str, key: str) -> None:
 
 
 def audited_ingest_once(lines: DataFrame, passengers_table: str, reject_table: str,
-                        audit_table: str, run_ts: dt.datetime) -> DataFrame:
+                        audit_table: str, run_ts: dt.datetime,
+                        columns: Sequence[str] = PASSENGER_COLUMNS) -> DataFrame:
     """The audited ingest, safe to retry with the same ``run_ts`` after a failure.
 
+    ``columns`` are those of the passengers table; they may include the line's
+    key, such as ``file_name``, to trace rows back to their file.
+
     Valid rows and rejects are written as the run's own ``ingest_run``
     partition, so a retry replaces whatever a failed attempt left.  The audit
     rows are written last and act as the run's commit record: when they are
@@ -379,8 +385,7 @@ def audited_ingest_once(lines: DataFrame, passengers_table: str, reject_table: s
         F.when(~F.col("valid"), F.col("text")).alias("text")).distinct().persist()
     try:
         data = parsed.where(F.col("line_no") > 1)
-        write_run_partition(data.where("valid").select("pclass", "Sex", "TotalPassengers"),
-                            passengers_table, key)
+        write_run_partition(data.where("valid").select(*columns), passengers_table, key)
         write_run_partition(data.where(~F.col("valid"))
                             .select(*LINE_KEY, F.col("text").alias("line"), "reason"),
                             reject_table, key)
