@@ -1,24 +1,18 @@
-"""Near-duplicate vectors found by sorted projection passes.
+"""Near-duplicate vectors, found by comparing all pairs of a label.
 
-In each pass a vector's key is a row of sign bits, one per random direction,
-and all vectors are ordered by it.  Vectors at a small angle share most bits,
-so they mostly stand close together.  Each is compared exactly with the next
-``REACH`` in the order.  A pair that one pass keeps apart is close in another,
-and the links of all passes are united.
+A label's vectors are dealt into blocks of bounded size, and each pair of
+blocks is compared in a task of its own as a product of two matrices.  So no
+pair is missed, however densely the vectors lie, and link counts are exact.
+The work grows with the square of a label's size.  Labels that fit into one
+block are compared several to a task.
 
-A vector carries its place in every pass, so a task can tell whether an
-earlier pass has compared a pair already.  Links are therefore counted once
-without listing the pairs, and each tile sends one link per vector.
-
-Equal vectors are compared as one that counts for all of them.  A group that
-still holds more vectors than a window does is compared once more, block by
-block, because no single pass brings all its pairs together.
+Pairs are never listed: a task sends, for every vector that links, the number
+of its links and one vector that they lead to.  Equal vectors are compared as
+one that counts for all of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,36 +20,14 @@ from pyspark.sql import functions as F
 
 from landfall.llm.vectors import matrix, one_vector_per_id, usable
 from landfall.operators.components import connected_components
-from landfall.operators.numbering import with_row_number
 from landfall.session import shared_dir
 from landfall.sources.tables import read_table
 
 MIN_COSINE = 0.98
-PASSES = 8
-BITS = 48
-#: Neighbours compared after each vector; a tile has twice as many vectors.
-REACH = 1024
-STRIP = 256
-
-
-def _keys(rows: DataFrame, passes: int) -> DataFrame:
-    """``id, label, dim, pass, key``: each vector's sign bits in every pass."""
-
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            dims = np.asarray(batch.column("dim"))
-            for dim in np.unique(dims):
-                part = batch.filter(pa.array(dims == dim))
-                directions = np.random.default_rng(int(dim)).standard_normal((dim, passes * BITS))
-                bits = (matrix(part.column("vector")) @ directions > 0).reshape(-1, passes, BITS)
-                keys = bits @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
-                row = np.repeat(np.arange(part.num_rows), passes)
-                yield pa.record_batch(
-                    [part.column(c).take(pa.array(row)) for c in ("id", "label", "dim")]
-                    + [pa.array(np.tile(np.arange(passes), part.num_rows)), pa.array(keys.ravel())],
-                    names=["id", "label", "dim", "pass", "key"])
-
-    return rows.mapInArrow(project, "id long, label string, dim long, pass long, key long")
+#: Vectors of up to ``DIMS`` components in a block; of longer ones it holds fewer.
+REACH = 32_768
+DIMS = 64
+STRIP = 128
 
 
 def _units(column: pa.ChunkedArray) -> np.ndarray:
@@ -66,94 +38,73 @@ def _units(column: pa.ChunkedArray) -> np.ndarray:
     return vectors
 
 
-def _tile_links(table: pa.Table, min_cosine: float, reach: int, end: int) -> pa.Table:
-    """Links of a tile's vectors, before place ``end``, to later ones.
+def _compare(vectors: np.ndarray, copies: np.ndarray, border: int | None,
+             min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's number of links, and the first vector that links connect it with.
 
-    Pairs that an earlier pass has compared are left out.
+    With a ``border``, only pairs with one vector on either side of it count.
     """
-    table = table.sort_by("place")
-    number = table["pass"][0].as_py()
-    ids, place = np.asarray(table["id"]), np.asarray(table["place"])
-    places = matrix(table["places"]).astype(np.int64)
-    group = np.unique(np.asarray(table["label"].combine_chunks().dictionary_encode().indices)
-                      + (np.asarray(table["dim"]) << 32), return_inverse=True)[1]
-    own = int(np.searchsorted(place, end))
-    pairs: list[np.ndarray] = []
-    for kind in np.unique(group[:own]):
-        some = np.flatnonzero(group == kind)
-        vectors = _units(table["vector"].take(pa.array(some)))
-        for a in range(0, int(np.searchsorted(some, own)), STRIP):
-            b = min(a + STRIP, int(np.searchsorted(some, own)))
-            i, j = np.nonzero(vectors[a:b] @ vectors[a:].T >= min_cosine)
-            i, j = some[a + i], some[a + j]
-            near = (j > i) & (place[j] - place[i] <= reach)
-            i, j = i[near], j[near]
-            for earlier in range(number):
-                new = np.abs(places[i, earlier] - places[j, earlier]) > reach
-                i, j = i[new], j[new]
-            pairs.append(np.stack([i, j]))
-    i, j = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), dtype=np.int64)
-    copies = np.asarray(table["copies"])
-    links = (np.bincount(i, copies[j], len(ids))
-             + np.bincount(j, copies[i], len(ids))).astype(np.int64)
-    order = np.argsort(ids)
-    rank = np.empty(len(ids), dtype=np.int64)
-    rank[order] = np.arange(len(ids))
-    lowest, i, j = np.arange(len(ids)), rank[i], rank[j]
-    while True:  # the smallest rank that links lead to, within the tile
-        before = lowest.copy()
-        np.minimum.at(lowest, i, before[j])
-        np.minimum.at(lowest, j, before[i])
-        lowest = lowest[lowest]
-        if (lowest == before).all():
-            break
-    some = links > 0
-    return pa.table({"id": ids[some], "n": links[some], "to": ids[order][lowest[rank]][some]})
+    links, first = np.zeros(len(vectors), dtype=np.int64), np.arange(len(vectors))
+    end = len(vectors) if border is None else border
+    for a in range(0, end, STRIP):
+        start = a if border is None else border
+        i, j = np.nonzero(vectors[a:min(a + STRIP, end)] @ vectors[start:].T >= min_cosine)
+        i, j = i + a, j + start
+        later = j > i
+        i, j = i[later], j[later]
+        np.add.at(links, i, copies[j])
+        np.add.at(links, j, copies[i])
+        i, j = first[i], first[j]
+        apart = i != j
+        i, j = i[apart], j[apart]
+        while len(i):
+            before = first.copy()
+            np.minimum.at(first, i, before[j])
+            np.minimum.at(first, j, before[i])
+            first = first[first]
+            if (first == before).all():
+                break
+    return links, first
 
 
 def _block_links(table: pa.Table, min_cosine: float) -> pa.Table:
-    """Links between two blocks of one group, or within one block."""
-    blocks = np.asarray(table["block"])
-    one, other = (table.filter(pa.array(blocks == b)) for b in (blocks.min(), blocks.max()))
-    same = blocks.min() == blocks.max()
-    left, right = _units(one["vector"]), _units(other["vector"])
-    copies = [np.asarray(t["copies"], dtype=np.float64) for t in (one, other)]
-    links = [np.zeros(len(left)), np.zeros(len(right))]
-    for a in range(0, len(left), STRIP):
-        near = (left[a:a + STRIP] @ right.T >= min_cosine).astype(np.float64)
-        if same:
-            near[np.arange(len(near)), a + np.arange(len(near))] = 0
-        links[0][a:a + STRIP] = near @ copies[1]
-        links[1] += copies[0][a:a + STRIP] @ near
-    parts = [pa.table({"id": t["id"], "n": n.astype(np.int64)})
-             for t, n in zip((one, other), links)]
-    return parts[0] if same else pa.concat_tables(parts)
-
-
-def _large_group_links(vectors: DataFrame, components: DataFrame, min_cosine: float,
-                       reach: int) -> DataFrame:
-    """``id, n``: exact link counts within groups of more than ``reach`` vectors."""
-    large = components.groupBy("component").count().where(F.col("count") > reach)
-    blocks = F.ceil(F.col("count") / reach)
-    members = components.join(large, "component").withColumnRenamed("node", "id") \
-        .join(vectors.select("id", "vector", "copies"), "id") \
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks)) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-
-    def compare(table: pa.Table) -> pa.Table:
-        if table["low"][0] != table["high"][0] and len(table["block"].unique()) == 1:
-            return table.select(["id"]).append_column("n", pa.array([0] * len(table), pa.int64()))
-        return _block_links(table, min_cosine)
-
-    return members.withColumn("low", F.least("block", "other")) \
-        .withColumn("high", F.greatest("block", "other")) \
-        .groupBy("component", "low", "high").applyInArrow(compare, "id long, n long") \
-        .groupBy("id").agg(F.sum("n").alias("exact"))
+    """``id, n, to``: links between two blocks of a label, or within one block of some labels."""
+    across = table["low"][0] != table["high"][0]
+    block, dims = np.asarray(table["block"]), np.asarray(table["dim"])
+    labels = np.asarray(table["label"].combine_chunks().dictionary_encode().indices)
+    order = np.lexsort((block, dims, labels))
+    table, block, dims, labels = table.take(pa.array(order)), block[order], dims[order], labels[order]
+    ids, copies = np.asarray(table["id"]), np.asarray(table["copies"])
+    links, to = np.zeros(len(ids), dtype=np.int64), ids.copy()
+    new = np.flatnonzero((np.diff(labels) != 0) | (np.diff(dims) != 0)) + 1
+    for a, b in zip([0, *new], [*new, len(ids)]):
+        border = int((block[a:b] == table["low"][0].as_py()).sum()) if across else None
+        links[a:b], first = _compare(_units(table["vector"].slice(a, b - a)), copies[a:b], border,
+                                     min_cosine)
+        to[a:b] = ids[a:b][first]
+    some = links > 0
+    return pa.table({"id": ids[some], "n": links[some], "to": to[some]})
+
+
+def _links(rows: DataFrame, min_cosine: float, reach: int) -> DataFrame:
+    """``id, n, to``: links of ``id, label, dim, vector, copies``, counted once per pair of blocks."""
+    load = F.col("size") * F.greatest("dim", F.lit(DIMS)) / (DIMS * reach)
+    sizes = rows.groupBy("label", "dim").agg(F.count(F.lit(1)).alias("size")) \
+        .withColumn("blocks", F.ceil(load))
+    tasks = int(sizes.where("blocks = 1").agg(F.sum(load)).first()[0] or 0) + 1
+    name = F.xxhash64("label", "dim")
+    dealt = rows.join(sizes, ["label", "dim"]) \
+        .withColumn("part", F.when(F.col("blocks") > 1, name).otherwise(F.pmod(name, F.lit(tasks)))) \
+        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
+        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    return dealt.groupBy(F.col("blocks") > 1, "part", "low", "high") \
+        .applyInArrow(lambda table: _block_links(table, min_cosine), "id long, n long, to long")
 
 
 def near_duplicates(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                     label_col: str = "label", min_cosine: float = MIN_COSINE,
-                    passes: int = PASSES, reach: int = REACH) -> DataFrame:
+                    reach: int = REACH) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row.
 
     Vectors of equal label link when their cosine is at least ``min_cosine``.
@@ -179,25 +130,10 @@ def near_duplicates(df: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     # Both joins that bring copies back read checkpoints, so that the planner can split a hot one.
     firsts = single.join(repeated, ["label", "vector"]).select("id", "first", "copies")
 
-    order = ["pass", "label", "dim", "key", "id"]
-    placed = with_row_number(_keys(rows, passes), order, "place")
-    places = placed.groupBy("id").agg(F.sort_array(F.collect_list("place")).alias("places"))
-    tile = F.floor(F.col("place") / (2 * reach))
-    dealt = rows.join(places, "id").select("*", F.posexplode("places").alias("pass", "place")) \
-        .withColumn("tile", F.explode(F.when(
-            (F.col("place") % (2 * reach) < reach) & (tile > 0), F.array(tile, tile - 1)).otherwise(F.array(tile))))
-
-    def compare(key: tuple, table: pa.Table) -> pa.Table:
-        return _tile_links(table, min_cosine, reach, (key[1].as_py() + 1) * 2 * reach)
-
-    links = dealt.groupBy("pass", "tile").applyInArrow(compare, "id long, n long, to long") \
-        .checkpoint()
-    components = connected_components(links, "id", "to")
-    found = links.groupBy("id").agg(F.sum("n").alias("n")) \
-        .join(_large_group_links(rows, components, min_cosine, reach), "id", "left") \
-        .join(components.withColumnRenamed("node", "id"), "id") \
-        .select(F.col("id").alias("first"), F.coalesce("exact", "n").alias("n"), "component") \
-        .checkpoint()
+    links = _links(rows, min_cosine, reach).checkpoint()
+    components = connected_components(links, "id", "to").withColumnRenamed("node", "id")
+    found = links.groupBy("id").agg(F.sum("n").alias("n")).join(components, "id") \
+        .select(F.col("id").alias("first"), "n", "component").checkpoint()
     component = F.coalesce("component", "first")
     return named.select("id").join(firsts, "id", "left") \
         .withColumn("first", F.coalesce("first", "id")).join(found, "first", "left") \
