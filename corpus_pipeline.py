@@ -17,8 +17,14 @@ from landfall.sources.tables import read_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language, and fill in missing labels."""
-    found = language.identify(docs, language.learn(docs))
+    """Drop documents without a letter, and fill in missing labels.
+
+    Without any labelled text to learn from, missing labels stay null.
+    """
+    samples = language.learn(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, samples)
     label = F.coalesce("lang", "lang_pred").alias("lang")
     return found.where(F.col("lang_pred") != language.UNDETERMINED) \
         .select([label if c == "lang" else F.col(c) for c in docs.columns])

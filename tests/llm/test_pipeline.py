@@ -30,3 +30,11 @@ def test_stages_take_an_empty_table(spark, sf001):
     for _, stage in corpus_pipeline.STAGES:
         rows = stage(spark, rows, sf001)
         assert rows.count() == 0
+
+
+def test_unlabelled_documents_stay(spark):
+    texts = ["Good morning", "Δέλτα", "日本", "12 34", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string") \
+        .withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_identified(spark, rows, "").collect()
+    assert {(r["doc_id"], r["lang"]) for r in kept} == {(0, None), (1, None), (2, None)}
