@@ -33,10 +33,12 @@ def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of every group of near-duplicates.
 
-    Rows that repeat the id of a kept document stay with it.
+    Of rows that share an id, only those go whose own text repeats an earlier document.
     """
     later = simhash.near_duplicates(docs).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(later.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return simhash.with_fingerprint(docs, "simhash") \
+        .join(later.select("doc_id", "simhash").distinct(), ["doc_id", "simhash"], "left_anti") \
+        .select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

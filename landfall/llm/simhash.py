@@ -21,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from landfall.llm.buffers import WHITE_SPACE, slices, text_bytes, word_spans
 from landfall.operators.components import connected_components
@@ -92,6 +93,21 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .mapInArrow(compute, "doc_id long, simhash long")
 
 
+def with_fingerprint(docs: DataFrame, name: str, text_col: str = "text",
+                     shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``docs`` with each text's fingerprint in the column ``name``."""
+    docs = docs.drop(name)
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text_col, 2_000_000):
+            hashes = _shingle_hashes(*text_bytes(part.column(text_col)), shingle_words)
+            yield pa.record_batch([*part.columns, pa.array(_majority_bits(*hashes).view(np.int64))],
+                                  names=[*part.schema.names, name])
+
+    return docs.mapInArrow(compute, T.StructType([*docs.schema.fields,
+                                                  T.StructField(name, T.LongType())]))
+
+
 def _masks(max_bits: int) -> list[int]:
     """Masks of every choice of blocks to agree on, as signed longs."""
     n = max_bits + SHARED_BLOCKS

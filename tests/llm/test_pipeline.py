@@ -38,3 +38,10 @@ def test_unlabelled_documents_stay(spark):
         .withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_identified(spark, rows, "").collect()
     assert {(r["doc_id"], r["lang"]) for r in kept} == {(0, None), (1, None), (2, None)}
+
+
+def test_a_copy_does_not_take_other_texts_of_its_id_along(spark):
+    copied, own = (" ".join(f"{w}{i}" for i in range(50)) for w in ("copied", "own"))
+    rows = spark.createDataFrame([(1, copied), (2, copied), (2, own)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, rows, "").collect()
+    assert sorted(map(tuple, kept)) == [(1, copied), (2, own)]
