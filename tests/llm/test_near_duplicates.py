@@ -99,7 +99,7 @@ def test_vector_links_equal_all_pairs(spark):
     assert vector_duplicates.near_duplicates(frame.limit(0)).count() == 0
 
 
-def dense_groups(spark, size, n=3000, seed=5):
+def dense_groups(spark, size, noise=0.05, n=3000, seed=5):
     """Vectors of one label at an average cosine of 0.9, of which 300 groups are near copies.
 
     Also the groups: ``size`` consecutive ids from each multiple of it on.
@@ -107,7 +107,7 @@ def dense_groups(spark, size, n=3000, seed=5):
     rng = np.random.default_rng(seed)
     rows = rng.standard_normal((n, 64)) / 8 + 3 * np.eye(64)[0]
     for a in range(0, 300 * size, size):
-        rows[a + 1:a + size] = rows[a] + rng.standard_normal((size - 1, 64)) * 0.05
+        rows[a + 1:a + size] = rows[a] + rng.standard_normal((size - 1, 64)) * noise
     units = rows / np.linalg.norm(rows, axis=1, keepdims=True)
     near = units @ units.T >= 0.98
     assert near.sum() == n + 300 * size * (size - 1)
@@ -120,6 +120,11 @@ def test_no_pair_of_a_dense_label_is_missed(spark):
         i: i - i % 2 if i < 600 else i for i in range(3000)}
 
 
+def test_small_groups_count_every_link(spark):
+    got = vector_duplicates.near_duplicates(dense_groups(spark, 3, 0.04), reach=40).collect()
+    assert {r["vec_id"]: r["n_links"] for r in got} == {i: 2 * (i < 900) for i in range(3000)}
+
+
 def test_nearest_equals_a_full_sort(spark, monkeypatch):
     monkeypatch.setattr(topk, "TILE", 16)
     monkeypatch.setattr(topk, "FAN_IN", 2)
