@@ -22,6 +22,8 @@ WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 SHORT_WORD = 64
 LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
+LENGTH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+OWNER_FACTOR = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str,
@@ -52,12 +54,16 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, dtype=np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the number of words of each text."""
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               between: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the number of words of each text.
+
+    ``between`` marks the bytes that stand between words.
+    """
     if not len(data):
         return (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64),
                 np.zeros(len(offsets) - 1, dtype=np.int64))
-    white = WHITE_SPACE[data]
+    white = between[data]
     edge = np.empty(len(data), dtype=bool)
     edge[0], edge[1:] = True, white[:-1]
     edge[offsets[:-1][offsets[:-1] < len(data)]] = True
@@ -71,7 +77,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word's bytes, the same in every task."""
     lengths = ends - starts
-    hashes = lengths.astype(np.uint64)
+    hashes = np.zeros(len(lengths), dtype=np.uint64)
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
     eight = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))  # from every byte
     for done in range(0, SHORT_WORD, 8):
@@ -81,6 +87,8 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
             break
         state = (hashes[some] ^ (eight[starts[some] + done] & LOW_BYTES[rest])) * MULTIPLIER
         hashes[some] = state ^ (state >> np.uint64(32))
+    # Mixed in apart from the bytes, so that words that differ only in a NUL at the end differ.
+    hashes += lengths.astype(np.uint64) * LENGTH_FACTOR
     hashes *= MULTIPLIER
     hashes ^= hashes >> np.uint64(29)
     for i in np.flatnonzero(lengths > SHORT_WORD):
@@ -97,3 +105,35 @@ def window_hashes(words: np.ndarray, size: int, factor: int) -> np.ndarray:
         state += words[i:i + n]
     state ^= state >> np.uint64(29)
     return state
+
+
+def keyed(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Hashes that are equal only for the same owner, such as a text's number."""
+    return hashes ^ ((owner.astype(np.uint64) + np.uint64(1)) * OWNER_FACTOR)
+
+
+def spread(first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of the ranges that start at ``first``, and the range that each belongs to."""
+    owner = np.repeat(np.arange(len(first)), sizes)
+    return np.arange(len(owner)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes), owner
+
+
+def per_text(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many marks each text has; ``offsets`` are where the texts start, the end last."""
+    return np.diff(np.concatenate([[0], np.cumsum(marks, dtype=np.int64)])[offsets])
+
+
+def without_words(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, counts: np.ndarray,
+                  gone: np.ndarray) -> pa.LargeStringArray:
+    """The texts without the words marked in ``gone`` and the white space behind each of them."""
+    last = np.zeros(len(starts), dtype=bool)
+    last[(np.cumsum(counts) - 1)[counts > 0]] = True
+    until = np.append(starts[1:], len(data))
+    until[last] = offsets[1:][counts > 0]
+    change = np.zeros(len(data) + 1, dtype=np.int8)
+    np.add.at(change, starts[gone], 1)
+    np.add.at(change, until[gone], -1)
+    keep = np.cumsum(change, dtype=np.int8)[:-1] == 0
+    kept = np.concatenate([[0], np.cumsum(keep)])[offsets].astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(counts), pa.py_buffer(kept),
+                                            pa.py_buffer(data[keep]))

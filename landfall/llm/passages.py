@@ -35,7 +35,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landfall.llm.buffers import text_bytes, window_hashes, word_hashes, word_spans
+from landfall.llm.buffers import (
+    text_bytes, window_hashes, without_words, word_hashes, word_spans)
 from landfall.sources.tables import read_table
 
 WINDOW = 20
@@ -154,22 +155,6 @@ def _answer(table: pa.Table, earlier: bool) -> pa.Table:
                      "bits": pa.array(packed, pa.binary())})
 
 
-def _cut(part: _Slice, removed: np.ndarray) -> pa.Array:
-    """The texts without the removed words and the white space behind them."""
-    keep = np.ones(len(part.data) + 1, dtype=np.int8)
-    gone = np.flatnonzero(removed)
-    last = part.left[gone] == 1
-    until = np.where(last, part.offsets[part.doc[gone] + 1],
-                     part.starts[np.minimum(gone + 1, len(part.starts) - 1)])
-    change = np.zeros(len(part.data) + 1, dtype=np.int8)
-    np.add.at(change, part.starts[gone], 1)
-    np.add.at(change, until, -1)
-    keep = np.cumsum(change, dtype=np.int8)[:-1] == 0
-    offsets = np.concatenate([[0], np.cumsum(keep)])[part.offsets].astype(np.int64)
-    return pa.LargeStringArray.from_buffers(len(part.counts), pa.py_buffer(offsets),
-                                            pa.py_buffer(part.data[keep]))
-
-
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut from the text, and two counts per document.
 
@@ -222,7 +207,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         cover[hits + WINDOW] -= 1
         removed = np.cumsum(cover)[:-1] > 0
         n_removed = np.bincount(part.doc[removed], minlength=len(part.counts))
-        text = pc.if_else(pc.is_valid(part.table[text_col]), _cut(part, removed).cast(
+        text = pc.if_else(pc.is_valid(part.table[text_col]), without_words(
+            part.data, part.offsets, part.starts, part.counts, removed).cast(
             part.table.schema.field(text_col).type), None)
         out = part.table.set_column(part.table.schema.get_field_index(text_col), text_col, text)
         return out.drop_columns([hidden]).append_column("n_words", pa.array(part.counts)) \
