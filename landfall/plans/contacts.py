@@ -21,6 +21,7 @@ from landfall.functions.text import trim_whitespace
 from landfall.operators.components import connected_components
 from landfall.operators.latest import latest_per_key
 from landfall.session import new_database
+from landfall.sinks.keyed import KeyedTable
 from landfall.sinks.tables import append_table, replace_table
 from landfall.sources.tables import read_table
 
@@ -209,19 +210,31 @@ def current_state(pages: DataFrame) -> DataFrame:
                          (F.col("run_id") != top).alias("deleted"))
 
 
-def merge_run(state: DataFrame, run_records: DataFrame, run_id: int) -> DataFrame:
-    """Merge one fetch into a current-state frame keyed by Id.
+def merge_fetch(target: KeyedTable, run_records: DataFrame, run_id: int) -> None:
+    """Merge one full fetch into a current-state table keyed by Id.
 
-    New Ids are inserted, present ones take the run's record, and Ids missing
-    from the run are flagged deleted.  Merging the same run again changes
-    nothing.  ``run_records`` are the run's exploded records.
+    New Ids are inserted, stored ones take the fetch's record, and Ids missing
+    from the fetch are flagged deleted.  Only rows last seen in an earlier fetch
+    change, so merging a fetch again, or an older one late, changes nothing.
     """
     incoming = latest_per_key(run_records, ["Id"], ["page_id", "pos"], VALUE_FIELDS) \
-        .withColumn("last_run_id", F.lit(run_id).cast("bigint")) \
-        .withColumn("deleted", F.lit(False))
-    kept = state.join(incoming.select("Id"), "Id", "left_anti") \
-        .withColumn("deleted", F.lit(True))
-    return incoming.unionByName(kept)
+        .withColumn("last_run_id", F.lit(run_id).cast("bigint")).withColumn("deleted", F.lit(False))
+    if target.exists():
+        same_id = F.col("s.Id").eqNullSafe(F.col("i.Id"))
+        stored = target.read()
+        newer = stored.where(F.col("last_run_id") >= run_id)
+        missing = stored.where((F.col("last_run_id") < run_id) & ~F.col("deleted")).alias("s") \
+            .join(incoming.alias("i"), same_id, "left_anti").withColumn("deleted", F.lit(True))
+        incoming = incoming.alias("i").join(newer.alias("s"), same_id, "left_anti").unionByName(missing)
+    target.upsert(incoming)
+
+
+def merge_fetches(pages: DataFrame, target: KeyedTable) -> DataFrame:
+    """Merge all fetches of ``pages`` into ``target``, the oldest first."""
+    # One number per fetch.
+    for (run_id,) in pages.select("run_id").distinct().orderBy("run_id").collect():
+        merge_fetch(target, records(pages.where(F.col("run_id") == run_id)), run_id)
+    return target.read()
 
 
 def history_versions(pages: DataFrame) -> DataFrame:
@@ -337,7 +350,9 @@ def contact_churn_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contact_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_state(_pages(spark, tables_dir))
+    """Merge every fetch into a new current-state table, and read it."""
+    db = new_database(spark, "contact_state")
+    return merge_fetches(_pages(spark, tables_dir), KeyedTable(spark, f"{db}.contacts", ["Id"]))
 
 
 def contact_history_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

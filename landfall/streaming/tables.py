@@ -18,7 +18,8 @@ from landfall.functions.timestamps import run_ts_literal
 from landfall.operators.latest import latest_per_key
 from landfall.plans.docks import month_totals
 from landfall.sinks.files import read_csv, write_csv
-from landfall.sinks.tables import append_table, replace_table, table_exists, write_batch
+from landfall.sinks.keyed import KeyedTable
+from landfall.sinks.tables import append_table, table_exists, write_batch
 from landfall.streaming.files import ANY_AGE
 
 CONTACT_VALUES = ["Name", "Email", "Level__c", "Title"]
@@ -55,14 +56,10 @@ def stream_month_totals(spark: SparkSession, landing_dir: str, schema: StructTyp
     """
     totals = month_totals(read_landed_parquet(spark, landing_dir, schema, max_files_per_trigger))
 
+    table = KeyedTable(spark, target, ["Month"])
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        if not table_exists(session, target):
-            replace_table(batch, target)
-            return
-        current = session.table(target)
-        kept = current.join(batch, current["Month"].eqNullSafe(batch["Month"]), "left_anti")
-        replace_table(kept.unionByName(batch), target)
+        table.upsert(batch)
 
     _run(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint_dir)
 
@@ -82,15 +79,17 @@ def stream_contact_upserts(spark: SparkSession, landing_dir: str, schema: Struct
     """
     pages = read_landed_parquet(spark, landing_dir, schema, max_files_per_trigger)
 
+    table = KeyedTable(spark, target, ["Id"])
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         recs = explode_records(batch, keep=["page_id", "fetched_at"])
-        columns = [*CONTACT_VALUES, *CONTACT_ORDER]
-        incoming = latest_per_key(recs, ["Id"], CONTACT_ORDER, columns)
-        if table_exists(session, target):
-            incoming = latest_per_key(incoming.unionByName(session.table(target)), ["Id"],
-                                      CONTACT_ORDER, columns)
-        replace_table(incoming, target)
+        incoming = latest_per_key(recs, ["Id"], CONTACT_ORDER, [*CONTACT_VALUES, *CONTACT_ORDER])
+        if table.exists():
+            same_id = F.col("s.Id").eqNullSafe(F.col("i.Id"))
+            newer = F.struct(*[f"s.{c}" for c in CONTACT_ORDER]) > F.struct(
+                *[f"i.{c}" for c in CONTACT_ORDER])
+            incoming = incoming.alias("i").join(table.read().alias("s"), same_id & newer, "left_anti")
+        table.upsert(incoming)
 
     _run(pages.writeStream.foreachBatch(upsert), checkpoint_dir)
 

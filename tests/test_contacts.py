@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from landfall.functions.json_pages import explode_records
 from landfall.operators.components import connected_components
 from landfall.plans import contacts
+from landfall.session import new_database
+from landfall.sinks.keyed import KeyedTable
 from landfall.sources.tables import read_table
 
 
@@ -75,25 +77,16 @@ def test_identity_clusters_follow_links_transitively(spark):
     assert got == {"A": ("A", 3), "B": ("A", 3), "C": ("A", 3), "D": ("D", 1), "E": ("E", 1)}
 
 
-def test_current_state_equals_run_by_run_merge(spark, sf0001):
+def test_merging_fetch_by_fetch_gives_the_direct_state(spark, sf0001):
     pages = read_table(spark, sf0001, "contact_pages")
-    recs = contacts.records(pages)
-    state = None
-    for (run_id,) in pages.select("run_id").distinct().orderBy("run_id").collect():
-        run_recs = recs.where(F.col("run_id") == run_id)
-        if state is None:
-            state = contacts.merge_run(
-                run_recs.limit(0).select("Id", *contacts.VALUE_FIELDS)
-                .withColumn("last_run_id", F.lit(0).cast("bigint"))
-                .withColumn("deleted", F.lit(False)), run_recs, run_id)
-        else:
-            state = contacts.merge_run(state, run_recs, run_id)
-        again = contacts.merge_run(state, run_recs, run_id)
-        assert sorted(again.collect()) == sorted(state.collect())
-        state = spark.createDataFrame(state.collect(), state.schema)
-    merged = sorted(state.select("Id", *contacts.VALUE_FIELDS, "last_run_id", "deleted").collect())
-    direct = sorted(contacts.current_state(pages).collect())
-    assert merged == direct
+    table = KeyedTable(spark, f"{new_database(spark, 'contact_state_test')}.contacts", ["Id"], parts=4)
+    direct = sorted(contacts.current_state(pages).collect(), key=str)
+    assert sorted(contacts.merge_fetches(pages, table).collect(), key=str) == direct
+    # Fetches merged again, the oldest included, write nothing.
+    before = table.versions()
+    for (run_id,) in pages.select("run_id").distinct().orderBy("run_id").limit(3).collect():
+        contacts.merge_fetch(table, contacts.records(pages.where(F.col("run_id") == run_id)), run_id)
+    assert table.versions() == before
 
 
 def test_distinct_emails_approx_within_five_percent(spark, sf001):
