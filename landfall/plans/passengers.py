@@ -24,7 +24,9 @@ from landfall.functions.text import (
     drop_one_cr, split_fields, strict_bigint, trim_whitespace)
 from landfall.functions.timestamps import run_ts_literal, utc_date, utc_run_ts
 from landfall.session import new_database, shared_dir
-from landfall.sinks.tables import append_table
+from landfall.sinks.keyed import KeyedTable
+from landfall.sinks.tables import append_table, table_exists
+from landfall.sources.files import read_deliveries
 from landfall.sources.tables import read_table
 
 # The header every passenger file should start with.
@@ -38,6 +40,9 @@ REPORT_RUN_TS = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
 # Run time of the registered catch-up; deliveries that land later wait for the next one.
 CATCHUP_RUN_TS = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
+# Where the registered load of redelivered files splits the year into two runs.
+HALF_YEAR = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+
 # Spellings of the Sex field, trimmed and lower-cased.
 FEMALE_LABELS = ["female", "f", "femme", "mujer"]
 MALE_LABELS = ["male", "m", "männlich"]
@@ -146,14 +151,17 @@ def port_flags(lines: DataFrame) -> DataFrame:
 # Per-file and per-delivery aggregates
 # --------------------------------------------------------------------------
 
-def counts_per_file(parsed: DataFrame, passes=None) -> DataFrame:
-    """success / error / total data lines per file_name of parsed lines.
+def counts_per_file(parsed: DataFrame, passes=None, keys: Sequence[str] = ("file_name",),
+                    loaded: bool = False) -> DataFrame:
+    """success / error / total data lines per file_name (or other ``keys``) of parsed lines.
 
     ``parsed`` holds every line (headers too), so header-only files get zeros.
+    ``loaded`` adds the valid lines, which load whether or not they pass.
     """
     passes = F.col("valid") if passes is None else passes
     is_data = F.col("line_no") > 1
-    counts = parsed.groupBy("file_name").agg(
+    counts = parsed.groupBy(*keys).agg(
+        *([F.count_if(is_data & F.col("valid")).alias("loaded")] if loaded else []),
         F.count_if(is_data & passes).alias("success"),
         F.count_if(is_data & ~passes).alias("error"))
     return counts.withColumn("total", F.col("success") + F.col("error"))
@@ -345,7 +353,7 @@ def write_run_partition(df: DataFrame, table: str, key: str) -> None:
     Creates the table, partitioned by ``ingest_run``, on first use.
     """
     spark = df.sparkSession
-    if not spark.catalog.tableExists(table):
+    if not table_exists(spark, table):
         df.withColumn("ingest_run", F.lit(key)).write.partitionBy("ingest_run").saveAsTable(table)
         return
     columns = [c for c in spark.table(table).columns if c != "ingest_run"]
@@ -359,29 +367,41 @@ def write_run_partition(df: DataFrame, table: str, key: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def _passed(spark: SparkSession, runs_table: str, key: str, step: str) -> bool:
+    return table_exists(spark, runs_table) and not spark.table(runs_table) \
+        .where((F.col("ingest_run") == key) & (F.col("step") == step)).isEmpty()
+
+
+def _mark(spark: SparkSession, runs_table: str, key: str, step: str) -> None:
+    append_table(spark.range(1).select(F.lit(key).alias("ingest_run"), F.lit(step).alias("step")),
+                 runs_table)
+
+
 def audited_ingest_once(lines: DataFrame, passengers_table: str, reject_table: str,
                         audit_table: str, run_ts: dt.datetime,
-                        columns: Sequence[str] = PASSENGER_COLUMNS) -> DataFrame:
+                        columns: Sequence[str] = PASSENGER_COLUMNS, accept: F.Column | None = None,
+                        audit_keys: Sequence[str] = ("file_name",), loaded: bool = False) -> DataFrame:
     """The audited ingest, safe to retry with the same ``run_ts`` after a failure.
 
     ``columns`` are those of the passengers table; they may include the line's
-    key, such as ``file_name``, to trace rows back to their file.
+    key, such as ``file_name``, to trace rows back to their file.  ``accept`` is
+    as in ``audited_ingest``.  There is one audit row per value of ``audit_keys``,
+    with a count of the ``loaded`` lines if asked for.
 
     Valid rows and rejects are written as the run's own ``ingest_run``
-    partition, so a retry replaces whatever a failed attempt left.  The audit
-    rows are written last and act as the run's commit record: when they are
-    present the run is complete and a retry writes nothing.  The tables end
-    as after one clean run, whatever step the failed attempt reached.
+    partition, so a retry replaces whatever a failed attempt left.  Audit rows
+    come next; a retry adds those that are missing.  One row in
+    ``<audit_table>_runs`` closes the run, and a closed run is not repeated.  The
+    tables end as after one clean run, wherever the failed attempt stopped.
     """
     spark = lines.sparkSession
     run_ts = utc_run_ts(run_ts)
-    stamp = run_ts_literal(run_ts)
-    if spark.catalog.tableExists(audit_table) and \
-            spark.table(audit_table).where(F.col("timestamp") == stamp).limit(1).count():
+    stamp, key, runs = run_ts_literal(run_ts), run_key(run_ts), f"{audit_table}_runs"
+    if _passed(spark, runs, key, "finished"):
         return spark.table(audit_table).where(F.col("timestamp") == stamp)
-    key = run_key(run_ts)
+    passes = F.col("valid") if accept is None else F.col("valid") & F.coalesce(accept, F.lit(False))
     parsed = parse_lines(lines).select(
-        *LINE_KEY, "pclass", "Sex", "TotalPassengers", "reason", "valid",
+        *LINE_KEY, "pclass", "Sex", "TotalPassengers", "reason", "valid", passes.alias("passes"),
         F.when(~F.col("valid"), F.col("text")).alias("text")).distinct().persist()
     try:
         data = parsed.where(F.col("line_no") > 1)
@@ -389,10 +409,14 @@ def audited_ingest_once(lines: DataFrame, passengers_table: str, reject_table: s
         write_run_partition(data.where(~F.col("valid"))
                             .select(*LINE_KEY, F.col("text").alias("line"), "reason"),
                             reject_table, key)
-        audit = counts_per_file(parsed).withColumn("timestamp", stamp)
+        audit = counts_per_file(parsed, F.col("passes"), audit_keys, loaded).withColumn("timestamp", stamp)
+        if table_exists(spark, audit_table):
+            there = spark.table(audit_table).where(F.col("timestamp") == stamp).select(*audit_keys)
+            audit = audit.join(there, list(audit_keys), "left_anti")
         append_table(audit, audit_table)
     finally:
         parsed.unpersist()
+    _mark(spark, runs, key, "finished")
     return spark.table(audit_table).where(F.col("timestamp") == stamp)
 
 
@@ -419,20 +443,69 @@ def catchup_ingest(lines: DataFrame, passengers_table: str, reject_table: str, a
     """Audited ingest of the deliveries that ``audit_table`` does not cover yet.
 
     Returns one audit row per file with such a delivery, and their number.  The
-    run's own audit rows cover them, so a second run finds nothing to do.
+    run's own audit rows cover them, so a later run finds nothing to do.
+
+    Safe to retry with the same ``run_ts``: which deliveries are missed is
+    written to ``<audit_table>_missed`` first, as the audit table changes during
+    the ingest, and a retry takes them from there.
     """
     spark = lines.sparkSession
     run_ts = utc_run_ts(run_ts)
-    shared_dir(spark)
-    # Written down first: the audit table changes during the ingest.
-    missed = uncovered_deliveries(lines, spark.table(audit_table), run_ts).checkpoint()
-    audit = audited_ingest(lines.join(missed, DELIVERY, "left_semi"), passengers_table,
-                           reject_table, audit_table, run_ts)
+    key, runs, missed_table = run_key(run_ts), f"{audit_table}_runs", f"{audit_table}_missed"
+    if not _passed(spark, runs, key, "planned"):
+        write_run_partition(uncovered_deliveries(lines, spark.table(audit_table), run_ts),
+                            missed_table, key)
+        _mark(spark, runs, key, "planned")
+    missed = spark.table(missed_table).where(F.col("ingest_run") == key).select(*DELIVERY)
+    audit = audited_ingest_once(lines.join(missed, DELIVERY, "left_semi"), passengers_table,
+                                reject_table, audit_table, run_ts)
     per_file = missed.groupBy("file_name").agg(F.count(F.lit(1)).alias("deliveries"))
     return per_file.join(audit, "file_name").select(
         "file_name", "deliveries", "success", "error", "total", "timestamp")
 
 
+def ingest_landed_folder(spark: SparkSession, landing_dir: str, passengers_table: str,
+                         reject_table: str, audit_table: str, run_ts: dt.datetime,
+                         accept: F.Column | None = None) -> DataFrame:
+    """Ingest all files of a landing folder in one batch; returns an audit row per file.
+
+    A file lies in ``file_name=<name>/landed_at=<stamp>`` (see
+    ``landfall.sources.files.read_deliveries``), and its first line is its header.
+    Otherwise as ``audited_ingest_once``; a large file is read by many tasks.
+    """
+    return audited_ingest_once(read_deliveries(spark, landing_dir), passengers_table, reject_table,
+                               audit_table, run_ts, accept=accept, audit_keys=DELIVERY, loaded=True)
+
+
+def replace_redelivered(lines: DataFrame, passengers: KeyedTable, rejects: KeyedTable,
+                        audit_table: str, run_ts: dt.datetime) -> DataFrame:
+    """Load each file's newest delivery in place of the rows that older ones loaded.
+
+    ``passengers`` and ``rejects`` are keyed by ``file_name``.  Deliveries no
+    newer than the one loaded before are passed over, so the tables do not depend
+    on the order or the runs in which deliveries come.  Audit rows, one per loaded
+    delivery, are written last and say what is loaded; a run that failed before
+    them is repeated without doubling a row.
+    """
+    spark = lines.sparkSession
+    shared_dir(spark)
+    newest = lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    if table_exists(spark, audit_table):
+        loaded = spark.table(audit_table).groupBy("file_name").agg(F.max("landed_at").alias("loaded"))
+        newest = newest.join(loaded, "file_name", "left") \
+            .where(F.col("loaded").isNull() | (F.col("landed_at") > F.col("loaded")))
+    newest = newest.select(*DELIVERY).checkpoint()
+    parsed = parse_lines(lines.join(newest, DELIVERY, "left_semi")).select(
+        *LINE_KEY, *PASSENGER_COLUMNS, "reason", "valid",
+        F.when(~F.col("valid"), F.col("text")).alias("line")).distinct().checkpoint()
+    data = parsed.where(F.col("line_no") > 1)
+    passengers.replace(newest, data.where("valid").select(*LINE_KEY, *PASSENGER_COLUMNS))
+    rejects.replace(newest, data.where(~F.col("valid")).select(*LINE_KEY, "line", "reason"))
+    append_table(counts_per_file(parsed, keys=DELIVERY)
+                 .withColumn("timestamp", run_ts_literal(utc_run_ts(run_ts))), audit_table)
+    return passengers.read()
+
+
 # --------------------------------------------------------------------------
 # Queries over a folder of tables
 # --------------------------------------------------------------------------
@@ -522,3 +595,14 @@ def passenger_catchup_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     append_table(read_table(spark, tables_dir, "audit_log"), f"{db}.audit_log")
     return catchup_ingest(_lines(spark, tables_dir), f"{db}.passengers",
                           f"{db}.passenger_rejects", f"{db}.audit_log", CATCHUP_RUN_TS)
+
+
+def passenger_redelivery_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the year's first half and then the rest; a file's newest delivery counts."""
+    db = new_database(spark, "passenger_redelivery")
+    passengers = KeyedTable(spark, f"{db}.passengers", ["file_name"])
+    rejects = KeyedTable(spark, f"{db}.passenger_rejects", ["file_name"])
+    lines, early = _lines(spark, tables_dir), F.col("landed_at") < run_ts_literal(HALF_YEAR)
+    for part, run_ts in ((early, HALF_YEAR), (~early, CATCHUP_RUN_TS)):
+        replace_redelivered(lines.where(part), passengers, rejects, f"{db}.audit_log", run_ts)
+    return passengers.read()

@@ -10,6 +10,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import functools
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -92,56 +93,86 @@ def read_offset(spark: SparkSession, ledger_table: str) -> int:
     return int(latest_offset(spark.table(ledger_table)).first()["Total_Rows"])
 
 
-def kth_key(keys: DataFrame, key: str, k: int, total: int):
-    """The ``k``-th smallest value (1-based) of a unique, non-null key column.
+def kth_value(values: DataFrame, column: str, k: int, total: int):
+    """The ``k``-th smallest value (1-based) of a non-null column, repeats counted.
 
-    Works by narrowing a band of keys known to hold the answer.  Each pass
+    The column holds numbers, dates or timestamps.
+
+    Works by narrowing a band of values known to hold the answer.  Each pass
     takes two approximate quantiles of the band just below and just above
-    the wanted rank (``percentile_approx`` keeps the key's type), counts the
-    band's keys up to each in one aggregate, and keeps only the stretch that
+    the wanted rank (``percentile_approx`` keeps the column's type), counts the
+    band's values around each in one aggregate, and keeps only the stretch that
     holds the answer -- a few hundred times smaller than before.  Each pass
     is two scans with filters and small aggregates; no rows are shuffled.
-    Every pass removes a key at least, and the quantiles of a small band are
-    exact, so the search ends at the key.
+    Every pass removes a value at least, and the quantiles of a small band are
+    exact, so the search ends at the answer.
     """
-    band, below, size = keys, 0, total
+    band, below, size = values, 0, total
     accuracy = int(round(1 / QUANTILE_ERROR))
     margin = 2 * QUANTILE_ERROR
+    value = F.col(column)
     while True:
         wanted = (k - below) / size
         fractions = [max(0.0, wanted - margin), min(1.0, wanted + margin)]
-        low, high = band.agg(F.percentile_approx(key, fractions, accuracy)).first()[0]
-        counts = band.agg(F.count_if(F.col(key) <= F.lit(low)).alias("low"),
-                          F.count_if(F.col(key) <= F.lit(high)).alias("high")).first()
-        if below + counts["low"] == k:
+        low, high = band.agg(F.percentile_approx(column, fractions, accuracy)).first()[0]
+        counts = band.agg(
+            F.count_if(value < F.lit(low)).alias("below_low"), F.count_if(value <= F.lit(low)).alias("to_low"),
+            F.count_if(value < F.lit(high)).alias("below_high"), F.count_if(value <= F.lit(high)).alias("to_high")
+        ).first()
+        if below + counts["below_low"] < k <= below + counts["to_low"]:
             return low
-        if below + counts["high"] == k:
+        if below + counts["below_high"] < k <= below + counts["to_high"]:
             return high
-        if below + counts["low"] > k:
-            band, size = band.where(F.col(key) < F.lit(low)), counts["low"] - 1
-        elif below + counts["high"] < k:
-            band = band.where(F.col(key) > F.lit(high))
-            below, size = below + counts["high"], size - counts["high"]
+        if k <= below + counts["below_low"]:
+            band, size = band.where(value < F.lit(low)), counts["below_low"]
+        elif k > below + counts["to_high"]:
+            band = band.where(value > F.lit(high))
+            below, size = below + counts["to_high"], size - counts["to_high"]
         else:
-            band = band.where((F.col(key) > F.lit(low)) & (F.col(key) < F.lit(high)))
-            below, size = below + counts["low"], counts["high"] - counts["low"] - 1
+            band = band.where((value > F.lit(low)) & (value < F.lit(high)))
+            below, size = below + counts["to_low"], counts["below_high"] - counts["to_low"]
+
 
+def rows_after(source: DataFrame, order_by: Sequence[str], n: int, total: int) -> DataFrame:
+    """``source`` without its first ``n`` rows in the order of some columns.
 
-def incremental_extract(source: DataFrame, order_by: str, ledger_table: str, out_parent: str,
-                        name: str, run_ts: dt.datetime | None = None) -> ExtractResult:
+    The columns are non-null, and unique together.  The n-th row is found
+    column by column: its value in the first one, then its place among the rows
+    that share that value, and so on.
+    """
+    if not n:
+        return source
+    later, tied, rest = F.lit(False), F.lit(True), source.select(*order_by)
+    for column in order_by:
+        bound = F.lit(kth_value(rest.select(column), column, n, total))
+        later |= tied & (F.col(column) > bound)
+        tied &= F.col(column) == bound
+        counts = rest.agg(F.count_if(F.col(column) < bound).alias("less"),
+                          F.count_if(F.col(column) == bound).alias("equal")).first()
+        n, total = n - counts["less"], counts["equal"]
+        if n == total:  # no row that shares the value comes later
+            break
+        rest = rest.where(F.col(column) == bound)
+    return source.where(later)
+
+
+def incremental_extract(source: DataFrame, order_by: str | Sequence[str], ledger_table: str,
+                        out_parent: str, name: str, run_ts: dt.datetime | None = None,
+                        write: Callable[..., None] = write_csv) -> ExtractResult:
     """Export the rows added since the last extract, then record the new total.
 
-    Rows are numbered 1..N by ``order_by`` (unique, non-null, growing with
-    arrival) and those above the ledger's latest total are written as CSV to
-    ``out_parent/<name>_from_<offset>``; a retry from the same offset replaces
-    that folder.  Only after the export has committed is
+    Rows are numbered 1..N by ``order_by`` (one column or several, non-null,
+    unique together, growing with arrival) and those above the ledger's latest
+    total are written to ``out_parent/<name>_from_<offset>``; a retry from the
+    same offset replaces that folder.  ``write`` is ``write_csv`` or
+    ``write_json_lines``, which keeps nested values.  Only after the export has committed is
     ``(offset + rows exported, run_ts)`` appended to the ledger, so a failed
     export leaves the ledger unchanged.  Fails, exporting nothing, when the
     source has fewer rows than the offset.
 
-    Rows beyond the offset are selected by a key bound (the key of row
-    ``offset``, see ``kth_key``) found from the key column alone, so the
-    export itself is a filtered scan that Parquet can prune.
+    Rows beyond the offset are selected by a bound (row ``offset``, see
+    ``rows_after``) found from the ``order_by`` columns alone, so the export
+    itself is a filtered scan that Parquet can prune.
     """
     spark = source.sparkSession
     run_ts = utc_run_ts(run_ts)
@@ -149,16 +180,11 @@ def incremental_extract(source: DataFrame, order_by: str, ledger_table: str, out
     total = source.count()
     if total < offset:
         raise ValueError(f"source has {total} rows, fewer than the recorded offset {offset}")
-    if offset == 0:
-        new_rows = source
-    elif total == offset:
-        new_rows = source.limit(0)
-    else:
-        boundary = kth_key(source.select(order_by), order_by, offset, total)
-        new_rows = source.where(F.col(order_by) > F.lit(boundary))
+    columns = [order_by] if isinstance(order_by, str) else order_by
+    new_rows = source.limit(0) if total == offset else rows_after(source, columns, offset, total)
     folder = f"{out_parent.rstrip('/')}/{name}_from_{offset}"
     obs = Observation(f"extract_{offset}")
-    write_csv(new_rows.observe(obs, F.count(F.lit(1)).alias("rows")), folder, mode="overwrite")
+    write(new_rows.observe(obs, F.count(F.lit(1)).alias("rows")), folder, mode="overwrite")
     exported = int(obs.get["rows"])
     ledger_row = spark.range(1).select(
         F.lit(offset + exported).cast("bigint").alias("Total_Rows"),

@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+# Landing time in a delivery's folder name.
+DELIVERY_STAMP = "yyyyMMdd'T'HHmmss.SSSSSSX"
 
-def raw_lines(reader) -> DataFrame:
-    """Select line text, file path and block start from a text reader's frame."""
-    return reader.select(F.col("value").alias("line"),
+
+def raw_lines(reader, *columns: Column) -> DataFrame:
+    """Select line text, file path and block start (and more) from a text reader's frame."""
+    return reader.select(*columns, F.col("value").alias("line"),
                          F.col("_metadata.file_path").alias("_path"),
                          F.col("_metadata.file_block_start").alias("_block"),
                          F.col("_metadata.file_modification_time").alias("landed_at"))
@@ -72,6 +75,20 @@ def read_lines(spark: SparkSession, root: str, skip_header: bool = True) -> Data
     return out.where(F.col("line_no") > 1) if skip_header else out
 
 
+def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines, ``file_name, landed_at, line_no, line``, with the delivery taken from the path.
+
+    Each delivery lies in a folder ``file_name=<name>/landed_at=<stamp>`` below
+    ``root``, with the landing time in UTC as ``DELIVERY_STAMP``.  Characters that
+    paths cannot hold are escaped as in Spark's partition folders.
+    """
+    text = (spark.read.schema("value STRING, file_name STRING, landed_at STRING")
+            .option("lineSep", "\n").text(root))
+    keys = [F.col("file_name"), F.to_timestamp("landed_at", DELIVERY_STAMP).alias("_delivered_at")]
+    numbered = number_by_block(raw_lines(text, *keys))
+    return numbered.select("file_name", F.col("_delivered_at").alias("landed_at"), "line_no", "line")
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files with a header, inferring column types.
 

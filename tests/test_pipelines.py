@@ -54,7 +54,7 @@ def test_incremental_extract_sequence(spark, scratch):
     assert pipelines.read_offset(spark, ledger) == 5
 
 
-def test_kth_key_every_way(spark, monkeypatch):
+def test_kth_value_every_way(spark, monkeypatch):
     # Keys with gaps and a skewed spread, in scrambled order.
     keys = sorted({(k * 7919) % 100_003 * (1 + (k % 5 == 0) * 1000) for k in range(1, 3001)})
     src = spark.createDataFrame([(k,) for k in keys], "k BIGINT").repartition(6)
@@ -62,10 +62,18 @@ def test_kth_key_every_way(spark, monkeypatch):
     for error in (1e-3, 0.05):  # coarser quantiles need more passes
         monkeypatch.setattr(pipelines, "QUANTILE_ERROR", error)
         for rank, key in want.items():
-            got = pipelines.kth_key(src, "k", rank, len(keys))
+            got = pipelines.kth_value(src, "k", rank, len(keys))
             assert got == key and isinstance(got, int)
 
 
+def test_rows_after_with_ties_in_every_column(spark):
+    rows = sorted({(k * 31 % 5, dt.datetime(2024, 1, 1 + k % 3), k * 17 % 11) for k in range(60)})
+    source = spark.createDataFrame(rows, "a BIGINT, b TIMESTAMP, c BIGINT").repartition(4)
+    for n in (0, 1, 7, 12, 29, len(rows) - 1, len(rows)):
+        got = pipelines.rows_after(source, ["a", "b", "c"], n, len(rows)).collect()
+        assert sorted(map(tuple, got)) == rows[n:]
+
+
 def test_csv_round_trip_keeps_every_value(spark, scratch):
     # Made-up rows for the test: NULL and empty text, separators, quotes,
     # line breaks, non-ASCII, full-precision doubles and microseconds.

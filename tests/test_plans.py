@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from hypothesis import given, settings, strategies as st
+import pytest
 
 from landfall.operators.numbering import with_row_number
 from landfall.plans import docks, passengers, pipelines, staffing
@@ -47,23 +47,17 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<total_council_district:bigint,data_file_month:bigint>" in plan
 
 
-@settings(max_examples=5, deadline=None)
-@given(waves=st.lists(st.lists(st.integers(min_value=-10**15, max_value=10**15), max_size=40),
-                      min_size=1, max_size=4))
-def test_successive_extracts_are_disjoint_and_complete(spark, waves):
-    import tempfile
-    out = tempfile.mkdtemp(prefix="extract-prop-")
-    db = new_database(spark, "t_extract_prop")
-    seen, exported = set(), []
+@pytest.mark.parametrize("waves", [[[5, 1, 3], [], [7], [9, 8, 20]], [[], [4]], [range(300), range(300, 301)]])
+def test_successive_extracts_are_disjoint_and_complete(spark, scratch, waves):
+    db = new_database(spark, "t_extract_waves")
+    seen, exported = [], []
     for i, wave in enumerate(waves):
-        # Keys arrive in increasing order, as the extract requires.
-        top = max(seen) if seen else -10**16
-        fresh = sorted({top + 1 + abs(k) for k in wave} - seen)
-        seen |= set(fresh)
-        source = spark.createDataFrame([(k,) for k in sorted(seen)] or [], "k BIGINT")
-        result = pipelines.incremental_extract(source, "k", f"{db}.ledger", out, "src",
+        seen += wave
+        source = spark.createDataFrame([(k,) for k in seen], "k BIGINT")
+        result = pipelines.incremental_extract(source, "k", f"{db}.ledger", scratch, "src",
                                                dt.datetime(2024, 1, 1 + i, tzinfo=dt.timezone.utc))
-        if os.path.exists(result.folder):
-            exported.extend(r.k for r in read_csv(spark, result.folder, "k BIGINT").collect())
+        rows = [r.k for r in read_csv(spark, result.folder, "k BIGINT").collect()] \
+            if os.listdir(result.folder) else []
+        assert sorted(rows) == sorted(wave)
+        exported += rows
     assert sorted(exported) == sorted(seen)
-    assert len(exported) == len(set(exported))
