@@ -3,12 +3,15 @@
 import struct
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from landfall.llm import packing, pieces, token_counts
+from landfall.llm.chunks import ChunkStore, tokenizer_chunks
 from tests.llm.rows import documents, odd_texts, tokenizer
 
 
@@ -80,3 +83,23 @@ def test_merging_by_heap_and_by_matrix_agree_with_the_library(text):
     ids = ENCODER.library.encode(text)
     assert ENCODER.merge(marked) == ids
     assert ENCODER.merge_all([marked]) == [ids]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_of_chunks_in_a_row_are_the_ids_of_the_text(name):
+    library = Tokenizer.from_file(tokenizer(name))
+    store = tokenizer_chunks(tokenizer(name))
+    small = ChunkStore(store.encode, max_chunks=5)  # is emptied all the time
+    part = st.sampled_from(["a", "b\x00", "B", "é", "×", "÷", "ő", "'s", "'", ".", ",", ";", "!", "?", ")",
+                            '"', "*", "%", "&", "$", "#", "|", "<", ">", " ", "  ", "\n", "́", "7",
+                            "<|endoftext|>", "<|startoftext|>", "word", "日本", "💡", "　"])
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.lists(st.lists(part, max_size=12).map("".join), min_size=1, max_size=4))
+    def check(texts):
+        want = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        for chunks in (store, small):
+            ids, bounds = chunks.flat_ids(pa.array(texts, pa.string()))
+            assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == want
+
+    check()
