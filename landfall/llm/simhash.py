@@ -128,6 +128,22 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         .where((F.col("a") < F.col("b")) & (differing <= max_bits)).select("a", "b").distinct()
 
 
+def group_fingerprints(found: DataFrame, key: str = "doc_id", max_bits: int = MAX_BITS) -> DataFrame:
+    """``found`` with ``first``, the smallest ``key`` reachable over close fingerprints.
+
+    ``found`` holds ``key`` and ``simhash``.  It is read twice, so store it first.
+    """
+    classes = found.groupBy("simhash").agg(F.min(key).alias("first"))
+    pairs = close_pairs(classes.select("simhash"), max_bits)
+    links = connected_components(pairs, "a", "b")
+    groups = classes.join(links, classes["simhash"] == links["node"], "left") \
+        .select("simhash", "first", F.coalesce("component", "simhash").alias("group"))
+    smallest = groups.groupBy("group").agg(F.min("first").alias("first"))
+    # Stored, so that Spark can split the rows of a frequent fingerprint in the last join.
+    labelled = groups.drop("first").join(smallest, "group").select("simhash", "first").checkpoint()
+    return found.join(labelled, "simhash", "left").select(*found.columns, "first")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, simhash, component_id`` for every row.
@@ -139,14 +155,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     gets its group's smallest id, or null if no row of the group has one.
     """
     found = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
-    classes = found.groupBy("simhash").agg(F.min("doc_id").alias("first"))
-    pairs = close_pairs(classes.select("simhash"), max_bits)
-    links = connected_components(pairs, "a", "b")
-    groups = classes.join(links, classes["simhash"] == links["node"], "left") \
-        .select("simhash", "first", F.coalesce("component", "simhash").alias("group"))
-    smallest = groups.groupBy("group").agg(F.min("first").alias("component_id"))
-    return found.join(groups.join(smallest, "group").select("simhash", "component_id"),
-                      "simhash", "left").select("doc_id", "simhash", "component_id")
+    return group_fingerprints(found, max_bits=max_bits).withColumnRenamed("first", "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

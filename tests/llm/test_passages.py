@@ -48,6 +48,13 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert passages.remove_repeats(documents(spark, [])).count() == 0
 
 
+def test_words_that_differ_in_a_nul_are_different(spark):
+    words = [f"w{i}" for i in range(25)]
+    rows = [(1, " ".join(words)), (2, " ".join(w + "\x00" for w in words)), (3, " ".join(words))]
+    got = {r["doc_id"]: r["n_removed"] for r in passages.remove_repeats(documents(spark, rows)).collect()}
+    assert got == {1: 0, 2: 0, 3: 25}
+
+
 def test_cover_aligns_any_two_positions():
     for a in range(passages.PERIOD):
         for b in range(passages.PERIOD):

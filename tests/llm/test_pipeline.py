@@ -45,3 +45,24 @@ def test_a_copy_does_not_take_other_texts_of_its_id_along(spark):
     rows = spark.createDataFrame([(1, copied), (2, copied), (2, own)], "doc_id long, text string")
     kept = corpus_pipeline.drop_near_duplicates(spark, rows, "").collect()
     assert sorted(map(tuple, kept)) == [(1, copied), (2, own)]
+
+
+def test_stages_keep_columns_that_operators_also_use(spark, sf001):
+    names = ["score", "n_words", "simhash", "lang_pred", "n_removed", "digest", "kept_0"]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(200)
+    rows = docs.select(*[F.concat(F.lit(f"{n} "), "doc_id").alias(n) for n in names], *docs.columns)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        columns, rows = rows.columns, stage(spark, rows, sf001).checkpoint()
+        assert rows.columns == columns
+    assert rows.count() > 100
+    for name in names:
+        assert rows.where(F.col(name) != F.concat(F.lit(f"{name} "), "doc_id")).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(4, text), (4, text), (None, text), (9, text), (None, "other text here"),
+            (None, "other text here"), (7, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == [(4, text), (7, None), (None, "other text here")]
