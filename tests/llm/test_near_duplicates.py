@@ -89,9 +89,10 @@ def test_vector_links_equal_all_pairs(spark):
     linked = [(a, b) for a in units for b in units if a < b and len(units[a]) == len(units[b])
               and rows[a]["label"] == rows[b]["label"] and units[a] @ units[b] >= 0.98]
     want = groups(rows, linked)
-    for reach in (1024, 100, 20):  # the largest groups exceed the last one
+    for options in ({}, {"every_pair": True}, {"every_pair": True, "block": 20},
+                    {"reach": 20, "tile": 200, "block": 20}):  # the largest groups exceed a block
         got = {r["vec_id"]: r
-               for r in vector_duplicates.near_duplicates(frame, reach=reach).collect()}
+               for r in vector_duplicates.near_duplicates(frame, **options).collect()}
         assert {i: r["component_id"] for i, r in got.items()} == want
         assert {i: r["n_links"] for i, r in got.items()} == {
             i: sum(i in pair for pair in linked) for i in rows}
@@ -114,15 +115,21 @@ def dense_groups(spark, size, noise=0.05, n=3000, seed=5):
     return spark.createDataFrame([(i, v, 1, 0) for i, v in enumerate(rows.tolist())], VECTORS)
 
 
-def test_no_pair_of_a_dense_label_is_missed(spark):
-    got = vector_duplicates.near_duplicates(dense_groups(spark, 2), reach=100).collect()
+def test_no_pair_of_a_dense_label_is_missed_when_all_are_compared(spark):
+    got = vector_duplicates.near_duplicates(dense_groups(spark, 2), every_pair=True, block=100).collect()
     assert {r["vec_id"]: r["component_id"] for r in got} == {
         i: i - i % 2 if i < 600 else i for i in range(3000)}
 
 
-def test_small_groups_count_every_link(spark):
-    got = vector_duplicates.near_duplicates(dense_groups(spark, 3, 0.04), reach=40).collect()
-    assert {r["vec_id"]: r["n_links"] for r in got} == {i: 2 * (i < 900) for i in range(3000)}
+def test_passes_are_added_until_hardly_a_pair_of_a_dense_label_is_missed(spark):
+    got = vector_duplicates.near_duplicates(dense_groups(spark, 3, 0.04), reach=150, tile=600).collect()
+    links = {r["vec_id"]: r["n_links"] for r in got}
+    assert all(links[i] == 0 for i in range(900, 3000))
+    assert sum(links.values()) >= 0.98 * 2 * 900
+    # Links inside a group are counted in full, whichever passes found them.
+    groups = {r["component_id"] for r in got if r["vec_id"] < 900 and r["n_links"]}
+    whole = {r["component_id"] for r in got if r["n_links"] == 2}
+    assert len(groups & whole) >= 0.97 * len(groups)
 
 
 def test_nearest_equals_a_full_sort(spark, monkeypatch):
