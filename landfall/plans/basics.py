@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from landfall.functions.json_pages import explode_records
 from landfall.functions.timestamps import (
     ISO_PATTERN, compact_stamp, iso_text, run_ts_literal)
+from landfall.operators.aggregates import aggregate_groups
 from landfall.operators.latest import latest_row
 from landfall.plans.passengers import REPORT_RUN_TS, audited_ingest
 from landfall.plans.postal import load as postal_load
+from landfall.plans.udtfs import LowerMedian, RowCount
 from landfall.session import new_database, new_run_dir
 from landfall.sinks.tables import (
     append_table, conform, create_namespace as create_database, replace_table)
@@ -242,30 +244,23 @@ def udtf_flat_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def udtf_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A table function that counts rows per partition and emits a closing row.
+    """A closing summary per file from user code that keeps a state over its rows.
 
-    Rows are partitioned by file name; the function keeps only a counter, so
-    a large file streams through it without being held in memory.
+    The state is merged from those of all tasks that read the file, so a large
+    file is not counted by one of them.
     """
     ship_package(spark)
-    from landfall.plans.udtfs import ClosingCount
-    counter = F.udtf(ClosingCount, returnType="file_name STRING, total BIGINT")
-    spark.udtf.register("closing_count", counter)
     lines = read_table(spark, tables_dir, "passenger_lines")
-    view = f"lines_{uuid.uuid4().hex[:12]}"
-    lines.select("file_name").createOrReplaceTempView(view)
-    return spark.sql(f"SELECT * FROM closing_count(TABLE({view}) PARTITION BY file_name)")
+    return aggregate_groups(lines, ["file_name"], [], RowCount(), "total BIGINT")
 
 
 def udf_grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reduce each station's records with a pandas function (lower median).
+    """Reduce each station's records with a user function (lower median).
 
-    The extension point for reductions Spark has no built-in for; each
-    group is handed to pandas whole, so groups must fit in memory.  The
+    The extension point for reductions Spark has no built-in for.  The
     built-in route for this reduction is ``docks.station_median``.
     """
     ship_package(spark)
-    from landfall.plans.udtfs import lower_median
-    docks = read_table(spark, tables_dir, "dock_snapshots").select("station_id", "number_of_docks")
-    return docks.groupBy("station_id").applyInPandas(
-        lower_median, "station_id BIGINT, records BIGINT, median_docks BIGINT")
+    docks = read_table(spark, tables_dir, "dock_snapshots")
+    return aggregate_groups(docks, ["station_id"], ["number_of_docks"],
+                            LowerMedian("number_of_docks"), "records BIGINT, median_docks BIGINT")

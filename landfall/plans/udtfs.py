@@ -6,6 +6,7 @@ They live in their own module so that executors import them by name.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pandas as pd
 
@@ -25,25 +26,47 @@ class Words:
             yield report_id, word
 
 
-class ClosingCount:
-    """Count the rows of one partition and emit ``(file_name, total)`` at its end."""
+class RowCount:
+    """Count a group's rows; the state is the number so far."""
 
-    def __init__(self):
-        self.file_name = None
-        self.total = 0
+    def start(self) -> int:
+        return 0
 
-    def eval(self, row):
-        self.file_name = row["file_name"]
-        self.total += 1
+    def add(self, state: int, rows: pd.DataFrame) -> int:
+        return state + len(rows)
 
-    def terminate(self):
-        if self.total:
-            yield self.file_name, self.total
+    def merge(self, one: int, other: int) -> int:
+        return one + other
 
+    def finish(self, state: int) -> tuple:
+        return (state,)
 
-def lower_median(group: pd.DataFrame) -> pd.DataFrame:
-    """The value at position ceil(n / 2) of a station's sorted dock counts."""
-    values = group["number_of_docks"].sort_values(kind="mergesort").tolist()
-    n = len(values)
-    return pd.DataFrame({"station_id": [group["station_id"].iloc[0]], "records": [n],
-                         "median_docks": [values[math.ceil(n / 2) - 1]]})
+
+class LowerMedian:
+    """The value at position ceil(n / 2) of a group's sorted values, and n.
+
+    The state counts the rows per value, so it grows with the different values
+    only.
+    """
+
+    def __init__(self, column: str):
+        self.column = column
+
+    def start(self) -> Counter:
+        return Counter()
+
+    def add(self, state: Counter, rows: pd.DataFrame) -> Counter:
+        state.update(rows[self.column].tolist())
+        return state
+
+    def merge(self, one: Counter, other: Counter) -> Counter:
+        one.update(other)
+        return one
+
+    def finish(self, state: Counter) -> tuple:
+        n, passed = state.total(), 0
+        for value in sorted(state):
+            passed += state[value]
+            if passed >= math.ceil(n / 2):
+                return n, value
+        return n, None
