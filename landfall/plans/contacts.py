@@ -21,6 +21,7 @@ from landfall.functions.text import trim_whitespace
 from landfall.operators.components import connected_components
 from landfall.operators.latest import latest_per_key
 from landfall.session import new_database
+from landfall.sinks.changes import take_changes
 from landfall.sinks.keyed import KeyedTable
 from landfall.sinks.tables import append_table, replace_table
 from landfall.sources.tables import read_table
@@ -379,3 +380,14 @@ def contact_page_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def contact_email_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return email_changes(_pages(spark, tables_dir))
+
+
+def contact_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the last fetch changed in a copy of the contacts of the one before."""
+    pages = _pages(spark, tables_dir)
+    copy = KeyedTable(spark, f"{new_database(spark, 'contact_copy')}.contacts", ["Id"])
+    changes = None
+    for (run_id,) in reversed(pages.select("run_id").distinct().orderBy(F.desc("run_id")).take(2)):
+        current = record_per_run(records(pages.where(F.col("run_id") == run_id)))
+        changes = take_changes(current.select(*CONTACT_FIELDS), copy)
+    return changes
