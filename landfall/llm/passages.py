@@ -16,7 +16,7 @@ costly part, so it is done in two steps:
 2. *Extension.*  Only windows that hold an anchor found elsewhere can repeat.
    They alone are extended to full windows and compared.
 
-Documents are dealt into slices of bounded size by their id.  A slice sends
+Documents are dealt into slices of bounded size by a hash.  A slice sends
 each different hash once per bucket of the hash space, as one packed row, and
 gets one bit per hash back.  So a passage that stands in a third of all
 documents costs one entry per slice, and no task ever holds all places of a
@@ -58,11 +58,12 @@ ANSWERS = "slice long, bucket long, bits binary"
 class _Slice:
     """The words of one slice's documents, in the order of their ids."""
 
-    def __init__(self, table: pa.Table, id_col: str, text_col: str):
-        keys = [(id_col, "ascending"), (text_col, "ascending")]
+    def __init__(self, table: pa.Table, id_col: str, text_col: str, order_col: str):
+        keys = [(id_col, "ascending"), (order_col, "ascending")]
         self.table = table.take(pc.sort_indices(table, sort_keys=keys, null_placement="at_end"))
-        self.ids = np.asarray(pc.fill_null(self.table[id_col].cast(pa.int64()),
-                                           np.iinfo(np.int64).max))
+        ids = pc.fill_null(self.table[id_col].cast(pa.int64()), np.iinfo(np.int64).max)
+        # What documents rank by: their id, and a hash of the text where ids are equal.
+        self.ranks = np.stack([np.asarray(ids), np.asarray(self.table[order_col])])
         self.data, self.offsets = text_bytes(self.table[text_col])
         self.starts, self.ends, self.counts = word_spans(self.data, self.offsets)
         self.words = word_hashes(self.data, self.starts, self.ends)
@@ -116,7 +117,7 @@ class _Entries:
             owners = ids = b""
             if part is not None:
                 docs, inverse = np.unique(part.doc[self.first[a:b]], return_inverse=True)
-                owners, ids = inverse.astype(np.int32).tobytes(), part.ids[docs].tobytes()
+                owners, ids = inverse.astype(np.int32).tobytes(), part.ranks[:, docs].tobytes()
             rows.append((bucket, number, self.hashes[a:b].tobytes(), owners, ids))
         names = ["bucket", "slice", "hashes", "owners", "ids"]
         kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
@@ -142,9 +143,13 @@ def _answer(table: pa.Table, earlier: bool) -> pa.Table:
     new[1:] = hashes[order[1:]] != hashes[order[:-1]]
     group = np.cumsum(new) - 1
     if earlier:
-        ids = np.concatenate([np.frombuffer(i, np.int64)[np.frombuffer(o, np.int32)] for i, o in
-                              zip(table["ids"].to_pylist(), table["owners"].to_pylist())])[order]
-        found = ids > np.minimum.reduceat(ids, np.flatnonzero(new))[group]
+        ids, ties = np.concatenate(
+            [np.frombuffer(i, np.int64).reshape(2, -1)[:, np.frombuffer(o, np.int32)] for i, o in
+             zip(table["ids"].to_pylist(), table["owners"].to_pylist())], axis=1)[:, order]
+        first = np.flatnonzero(new)
+        least = np.minimum.reduceat(ids, first)[group]
+        ties = np.where(ids == least, ties, np.iinfo(np.int64).max)
+        found = (ids > least) | (ties > np.minimum.reduceat(ties, first)[group])
     else:
         found = np.bincount(group)[group] > 1
     bits = np.empty(len(order), dtype=bool)
@@ -164,8 +169,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     the white space behind it.
 
     A null text stays null and has no words.  Documents without an id rank
-    last.  Documents that share an id rank by their text, and equal rows of
-    one id in their given order, so the first of them stays whole.  An empty
+    last.  Documents that share an id, or have none, rank by a hash of their
+    text, and equal rows of one id in their given order, so the first of them
+    stays whole.  An empty
     table gives an empty result.
     """
     docs = docs.drop("n_words", "n_removed")
@@ -173,15 +179,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     n_slices = chars // SLICE_CHARS + 1
     # About one word in six characters, of which the cover takes its share.
     n_buckets = chars * len(COVER) // (6 * PERIOD * BUCKET_HASHES) + 1
-    hidden = "_slice"
-    while hidden in docs.columns:
-        hidden += "_"
-    dealt = docs.withColumn(hidden, F.pmod(F.xxhash64(F.col(id_col).cast("long")),
-                                           F.lit(n_slices)))
+    hidden, order = "_slice", "_order"
+    while {hidden, order} & set(docs.columns):
+        hidden, order = hidden + "_", order + "_"
+    # By id and text, so that documents without an id, or with the same one, are spread too.
+    dealt = docs.withColumn(order, F.xxhash64(text_col)).withColumn(
+        hidden, F.pmod(F.xxhash64(F.col(id_col).cast("long"), order), F.lit(n_slices)))
     by_slice = dealt.groupBy(hidden)
 
     def send_anchors(key: tuple, table: pa.Table) -> pa.Table:
-        part = _Slice(table, id_col, text_col)
+        part = _Slice(table, id_col, text_col, order)
         return _Entries(part, part.anchors(), ANCHOR, n_buckets).rows(key[0].as_py())
 
     def repeated_anchors(part: _Slice, answers: pa.Table) -> np.ndarray:
@@ -189,12 +196,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return entries.positions[(entries.answered(answers) | entries.repeats)[entries.rank]]
 
     def send_windows(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        part = _Slice(table, id_col, text_col)
+        part = _Slice(table, id_col, text_col, order)
         windows = part.candidates(repeated_anchors(part, answers))
         return _Entries(part, windows, WINDOW, n_buckets).rows(key[0].as_py(), part)
 
     def clean(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
-        part = _Slice(table, id_col, text_col)
+        part = _Slice(table, id_col, text_col, order)
         kinds = answers["step"].to_pylist()
         step = [answers.filter(pa.array([k == i for k in kinds], pa.bool_())) for i in (1, 2)]
         entries = _Entries(part, part.candidates(repeated_anchors(part, step[0])), WINDOW,
@@ -211,7 +218,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             part.data, part.offsets, part.starts, part.counts, removed).cast(
             part.table.schema.field(text_col).type), None)
         out = part.table.set_column(part.table.schema.get_field_index(text_col), text_col, text)
-        return out.drop_columns([hidden]).append_column("n_words", pa.array(part.counts)) \
+        return out.drop_columns([hidden, order]).append_column("n_words", pa.array(part.counts)) \
             .append_column("n_removed", pa.array(n_removed))
 
     def ask(entries: DataFrame, earlier: bool) -> DataFrame:

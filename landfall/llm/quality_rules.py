@@ -27,10 +27,10 @@ from landfall.sources.tables import read_table
 RULES = {
     "few_words": "n_words < 10",
     "repeated_words": "100 * n_repeat_words > 20 * n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_lines": "2 * n_dup_lines > n_lines",
     "symbols": "10 * n_symbols > n_words",
     "capitals": "2 * n_capitals > n_letters",
-    "word_length": "word_chars < 2 * n_words OR word_chars > 30 * n_words",
+    "word_length": "word_chars < 2 * n_words OR n_letters > 30 * n_words",
 }
 #: Rules of each published policy.
 POLICIES = {

@@ -48,6 +48,15 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     assert passages.remove_repeats(documents(spark, [])).count() == 0
 
 
+def test_a_passage_stays_once_among_documents_without_or_with_one_id(spark, monkeypatch):
+    monkeypatch.setattr(passages, "SLICE_CHARS", 400)
+    passage = " ".join(f"w{i}" for i in range(20))
+    for doc_id in (None, 5):
+        rows = [(doc_id, f"own{i} {passage}") for i in range(60)]
+        removed = [r["n_removed"] for r in passages.remove_repeats(documents(spark, rows)).collect()]
+        assert sorted(removed) == [0] + [20] * 59
+
+
 def test_words_that_differ_in_a_nul_are_different(spark):
     words = [f"w{i}" for i in range(25)]
     rows = [(1, " ".join(words)), (2, " ".join(w + "\x00" for w in words)), (3, " ".join(words))]
