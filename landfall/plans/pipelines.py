@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from landfall.functions.timestamps import compact_name, run_ts_literal, utc_run_ts
 from landfall.plans.audit import latest_offset
@@ -26,6 +26,8 @@ from landfall.sources.tables import read_table, scan_query
 LEDGER_SCHEMA = "Total_Rows BIGINT, Timestamp TIMESTAMP"
 # Relative error of the quantiles that narrow the search for the extract boundary.
 QUANTILE_ERROR = 1e-3
+# Key ranges that each extract's rows are marked off in, for the next extract.
+MARKS = 100
 # Run time of the registered report runs, fixed so their output is reproducible.
 REPORT_RUN_TS = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
 # Summary tables: name, source table, group column and summed column.
@@ -156,9 +158,34 @@ def rows_after(source: DataFrame, order_by: Sequence[str], n: int, total: int) -
     return source.where(later)
 
 
+def rows_after_marks(source: DataFrame, order_by: Sequence[str], n: int, total: int,
+                     marks: DataFrame) -> DataFrame:
+    """``rows_after``, but reading only the rows above one of some known values.
+
+    ``marks`` has one column, values of the first column of ``order_by`` that
+    may lie anywhere.  The rows wanted are the ``total - n`` last ones, so a mark
+    with at least as many rows above it leaves out only rows that are not wanted.
+    The highest mark is tried first.  When earlier extracts stored it and all new
+    rows came after it, the new rows are all that is read.  Rows that arrived late
+    among the old keys lead to lower marks, and at last to a search of all rows.
+    """
+    first, mark, depth = order_by[0], marks.columns[0], 1
+    marks = marks.distinct().orderBy(F.desc(mark))
+    while True:
+        highest = [row[0] for row in marks.limit(depth).collect()]
+        if len(highest) < depth:
+            return rows_after(source, order_by, n, total)
+        above = source.where(F.col(first) > F.lit(highest[-1]))
+        n_above = above.count()
+        if n_above >= total - n:
+            return rows_after(above, order_by, n_above - (total - n), n_above)
+        depth *= 2
+
+
 def incremental_extract(source: DataFrame, order_by: str | Sequence[str], ledger_table: str,
                         out_parent: str, name: str, run_ts: dt.datetime | None = None,
-                        write: Callable[..., None] = write_csv) -> ExtractResult:
+                        write: Callable[..., None] = write_csv,
+                        marks_table: str | None = None) -> ExtractResult:
     """Export the rows added since the last extract, then record the new total.
 
     Rows are numbered 1..N by ``order_by`` (one column or several, non-null,
@@ -173,6 +200,12 @@ def incremental_extract(source: DataFrame, order_by: str | Sequence[str], ledger
     Rows beyond the offset are selected by a bound (row ``offset``, see
     ``rows_after``) found from the ``order_by`` columns alone, so the export
     itself is a filtered scan that Parquet can prune.
+
+    ``marks_table`` names a table that keeps values of the first ``order_by``
+    column between extracts: the highest exported one, and about ``MARKS`` that
+    part the exported rows evenly.  The next extract then finds its rows without
+    reading the old keys again (see ``rows_after_marks``).  The marks change how
+    much is read, never what is exported, so the table may be lost or shared.
     """
     spark = source.sparkSession
     run_ts = utc_run_ts(run_ts)
@@ -181,11 +214,25 @@ def incremental_extract(source: DataFrame, order_by: str | Sequence[str], ledger
     if total < offset:
         raise ValueError(f"source has {total} rows, fewer than the recorded offset {offset}")
     columns = [order_by] if isinstance(order_by, str) else order_by
-    new_rows = source.limit(0) if total == offset else rows_after(source, columns, offset, total)
+    if total == offset:
+        new_rows = source.limit(0)
+    elif offset and marks_table and table_exists(spark, marks_table):
+        new_rows = rows_after_marks(source, columns, offset, total, spark.table(marks_table))
+    else:
+        new_rows = rows_after(source, columns, offset, total)
     folder = f"{out_parent.rstrip('/')}/{name}_from_{offset}"
     obs = Observation(f"extract_{offset}")
-    write(new_rows.observe(obs, F.count(F.lit(1)).alias("rows")), folder, mode="overwrite")
+    figures = [F.count(F.lit(1)).alias("rows")]
+    if marks_table:
+        parts = [i / MARKS for i in range(1, MARKS)]
+        figures += [F.max(columns[0]).alias("highest"),
+                    F.percentile_approx(columns[0], parts, MARKS * 10).alias("between")]
+    write(new_rows.observe(obs, *figures), folder, mode="overwrite")
     exported = int(obs.get["rows"])
+    if marks_table and exported:
+        marks = {obs.get["highest"], *obs.get["between"]}
+        kind = StructType([StructField("mark", source.schema[columns[0]].dataType)])
+        append_table(spark.createDataFrame([(m,) for m in marks], kind).coalesce(1), marks_table)
     ledger_row = spark.range(1).select(
         F.lit(offset + exported).cast("bigint").alias("Total_Rows"),
         run_ts_literal(run_ts).alias("Timestamp"))

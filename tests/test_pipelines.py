@@ -74,6 +74,41 @@ def test_rows_after_with_ties_in_every_column(spark):
         assert sorted(map(tuple, got)) == rows[n:]
 
 
+def test_rows_after_marks_equals_a_full_search(spark):
+    rows = sorted({(k * 31 % 40, k * 17 % 11) for k in range(300)})
+    source = spark.createDataFrame(rows, "a BIGINT, b BIGINT").repartition(4)
+    for marks in ([], [39], [100], [-1], [30, 30, 12, 35], list(range(0, 40, 3))):
+        known = spark.createDataFrame([(m,) for m in marks], "mark BIGINT")
+        for n in (1, 150, len(rows) - 9, len(rows) - 1):
+            got = pipelines.rows_after_marks(source, ["a", "b"], n, len(rows), known).collect()
+            assert sorted(map(tuple, got)) == rows[n:]
+
+
+def test_extract_with_marks_reads_only_new_keys(spark, scratch, monkeypatch):
+    db = new_database(spark, "t_marks")
+    searched, search = [], pipelines.rows_after
+
+    def rows_after(source, order_by, n, total):
+        searched.append((n, total))
+        return search(source, order_by, n, total)
+
+    monkeypatch.setattr(pipelines, "rows_after", rows_after)
+
+    def extract(keys):
+        stamps = [(dt.datetime(2024, 1, 1, tzinfo=UTC) + dt.timedelta(minutes=k), k) for k in keys]
+        source = spark.createDataFrame(stamps, "at TIMESTAMP, k BIGINT")
+        result = pipelines.incremental_extract(source, ["at", "k"], f"{db}.ledger", scratch, "src",
+                                               marks_table=f"{db}.marks")
+        return _keys(spark, result.folder, "at TIMESTAMP, k BIGINT")
+
+    assert extract(range(0, 2000, 2)) == list(range(0, 2000, 2))
+    assert extract(range(0, 2200, 2)) == list(range(2000, 2200, 2))
+    assert searched == [(0, 1000), (0, 100)]  # nothing but the new rows
+    # Three keys arrive late: the last three of the old order count as new, as without marks.
+    assert extract([*range(0, 2200, 2), 11, 13, 15]) == [2194, 2196, 2198]
+    assert searched[-1][1] <= 10
+
+
 def test_csv_round_trip_keeps_every_value(spark, scratch):
     # Made-up rows for the test: NULL and empty text, separators, quotes,
     # line breaks, non-ASCII, full-precision doubles and microseconds.
