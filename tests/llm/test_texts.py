@@ -72,6 +72,46 @@ def test_license_phrases_and_notices(spark):
     assert licenses.scan_licenses(documents(spark, [])).count() == 0
 
 
+def direct_label_scan(text, templates, n, shift, enough):
+    """Labels of the templates whose runs of ``n`` words are there, compared place by place."""
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", t.lower())
+    words, labels = split(text), set()
+    for template, label in templates:
+        known = split(template)
+        hits = sorted((i - j, j) for j in range(len(known) - n + 1) for i in range(len(words) - n + 1)
+                      if words[i:i + n] == known[j:j + n])
+        span, last = set(), None
+        for diagonal, j in hits:
+            span = {j} if last is not None and diagonal - last > shift else span | {j}
+            last = diagonal
+            if len(span) >= enough * (len(known) - n + 1):
+                labels.add(label)
+    return labels
+
+
+def test_license_texts_equal_a_direct_scan(spark):
+    rng = random.Random(3)
+    texts = {k: v for k, v in licenses.license_texts().items() if k != "apache"}
+    bodies = list(texts.values())
+    rows = [(0, licenses.license_texts()["apache"]), (1, "/* " + texts["isc"].replace("\n", "\n * ")),
+            (2, texts["bsd"].replace("the copyright holder nor", "the Example University of Somewhere nor")),
+            (3, texts["zlib"][:300])]
+    for i in range(4, 40):  # made-up changes: words left out, doubled or replaced
+        words = (rng.choice(bodies) + " " + rng.choice(bodies)).split()
+        rate = rng.choice([0, 0.02, 0.06, 0.12])
+        changed = [rng.choice(["", w + " " + w, "other"]) if rng.random() < rate else w for w in words]
+        rows.append((i, " ".join(changed[rng.randrange(60):])))
+    got = {r["doc_id"]: set(r["labels"]) for r in licenses.scan_licenses(documents(spark, rows)).collect()}
+    assert "apache" in got[0] and got[1] == {"isc"} and got[2] == {"bsd"} and got[3] == set()
+    for i, text in rows[1:]:
+        want = direct_label_scan(text, [(t, x) for x, t in texts.items()], licenses.RUN,
+                                 licenses.TEXT_SHIFT, licenses.TEXT_COVERAGE)
+        want |= direct_label_scan(text, licenses.NOTICES.items(), licenses.PAIR,
+                                  licenses.MAX_SHIFT, licenses.MIN_COVERAGE)
+        want |= direct_label_scan(text, licenses.PHRASES.items(), licenses.PAIR, 0, 1)
+        assert got[i] == want, i
+
+
 # All turns here are made up for the tests.
 TURNS = T.StructType([T.StructField("conv_id", T.LongType()), T.StructField("turn", T.LongType()),
                       T.StructField("role", T.StringType()), T.StructField("text", T.StringType()),
