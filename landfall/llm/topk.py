@@ -1,9 +1,9 @@
 """Exact nearest neighbours by tiled matrix products.
 
 Queries and candidates are packed into tiles of ``TILE`` vectors.  Every query
-tile meets every candidate tile: candidate tiles are dealt over the session's
-shuffle width, and query tiles are sent to each share.  One matrix product
-scores a pair of tiles, and only each query's best ``k`` of that tile are kept.
+tile meets every candidate tile in one cell of a grid: candidate tiles are dealt
+over its rows and query tiles over its columns, so that each tile is copied only
+to the cells of its own row or column.  One matrix product scores a pair of tiles, and only each query's best ``k`` of that tile are kept.
 The lists are merged as a tree, ``FAN_IN`` at a time, so no task ever holds
 more than a few tiles or lists.
 """
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.vectors import matrix, one_vector_per_id, usable
@@ -111,6 +111,15 @@ def _tile_best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray,
     return scores, found
 
 
+def _grid(n_tiles: int, n_asked: int, cells: int) -> tuple[int, int]:
+    """Rows and columns of a grid of about ``cells`` cells that copies the fewest tiles.
+
+    Candidate tiles are copied once per column, query tiles once per row.
+    """
+    n_rows = min(n_tiles, cells, max(1, round((cells * n_tiles / n_asked) ** 0.5)))
+    return n_rows, min(n_asked, max(1, cells // n_rows))
+
+
 def nearest(rows: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, id_col: str = "vec_id",
             vector_col: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` best rows other than itself.
@@ -132,12 +141,20 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, id_col: st
     candidates, asked = shaped(rows), shaped(queries)
     n_rows = candidates.count()
     n_tiles = n_rows // TILE + 1
-    shares = min(n_tiles, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    left = _pack(candidates, n_rows).withColumn("share", F.pmod(F.xxhash64("tile"), F.lit(shares)))
-    right = _pack(asked, asked.count()).select(
+    n_asked = asked.count()
+    grid = _grid(n_tiles, n_asked // TILE + 1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def dealt(tile: str, n: int) -> Column:
+        return F.pmod(F.xxhash64(tile), F.lit(n))
+
+    def copied(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+    left = _pack(candidates, n_rows).select("*", dealt("tile", grid[0]).alias("row"), copied(grid[1]).alias("column"))
+    right = _pack(asked, n_asked).select(
         F.col("dim"), F.col("tile").alias("asked"), F.col("ids").alias("asked_ids"),
         F.col("vectors").alias("asked_vectors"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))).alias("share"))
+        dealt("tile", grid[1]).alias("column"), copied(grid[0]).alias("row"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,7 +191,7 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, id_col: st
 
     names = ["dim", "asked", "asked_ids", "tile", "scores", "found"]
     kinds = "dim long, asked long, asked_ids binary, tile long, scores binary, found binary"
-    lists = left.join(right, ["share", "dim"]).mapInArrow(score, kinds)
+    lists = left.join(right, ["row", "column", "dim"]).mapInArrow(score, kinds)
     while True:
         n_tiles = -(-n_tiles // FAN_IN)
         lists = lists.groupBy("dim", "asked", F.pmod(F.xxhash64("tile"), F.lit(n_tiles))) \
