@@ -120,3 +120,15 @@ def test_odd_records_and_bad_pages(spark):
     recs = explode_records(pages).orderBy("pos").collect()
     assert [(r.Id, r.Name, r.Email, r.Title) for r in recs] == [
         ("A", "Zoë", None, None), ("B", "\\u00e9", " B@X.ORG ", "t")]
+
+
+def test_reports_across_fetches_send_the_run_list_and_not_the_records(spark, scratch):
+    # Made-up pages for the test: two fetches of contacts, small in storage.
+    body = json.dumps({"records": [{"Id": f"c{i}", "Name": "Ann", "Email": "a@x.org"} for i in range(2000)]})
+    path = f"{scratch}/pages"
+    spark.createDataFrame([(n, 1 + n % 2, n, body) for n in range(20)],
+                          "page_id long, run_id long, page_no long, body string").write.parquet(path)
+    pages = spark.read.parquet(path)
+    for report in (contacts.history_versions, contacts.churn_per_run, contacts.email_changes):
+        plan = report(pages)._jdf.queryExecution().optimizedPlan().toString()
+        assert "rightHint=(strategy=broadcast)" in plan
