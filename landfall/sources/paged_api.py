@@ -1,7 +1,7 @@
 """A Spark data source that fetches API pages in parallel on the executors.
 
-Each page is one input partition, so a fetch of many pages spreads across
-the cluster and no page passes through the driver.  The pages are fetched by
+The pages are dealt over up to ``MAX_PARTITIONS`` input partitions, so a fetch of
+many pages spreads across the cluster and no page passes through the driver.  The pages are fetched by
 a function the caller names as ``module:function``; it is imported on the
 executor and called as ``fetch(page_no, **params) -> str`` (the raw body).
 Pages are numbered from 1.  Their number is ``pages`` or, without it, worked
@@ -23,11 +23,14 @@ import tempfile
 import zipfile
 from collections.abc import Callable
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 PAGE_SCHEMA = "page_no BIGINT, fetched_at TIMESTAMP, body STRING"
 SOURCE_NAME = "landfall_paged_api"
+#: A partition fetches its pages one after another, so that a task is worth its start.
+MAX_PARTITIONS = 256
 
 
 def _load(fetcher: str) -> Callable[..., str]:
@@ -36,9 +39,9 @@ def _load(fetcher: str) -> Callable[..., str]:
 
 
 class PagePartition(InputPartition):
-    def __init__(self, page_no: int):
-        super().__init__(page_no)
-        self.page_no = page_no
+    def __init__(self, pages: range):
+        super().__init__(pages)
+        self.pages = pages
 
 
 class PagedApiReader(DataSourceReader):
@@ -48,11 +51,14 @@ class PagedApiReader(DataSourceReader):
         self.params = json.loads(options.get("params", "{}"))
 
     def partitions(self):
-        return [PagePartition(n) for n in range(1, self.pages + 1)]
+        step = min(self.pages, MAX_PARTITIONS)
+        return [PagePartition(range(first, self.pages + 1, step)) for first in range(1, step + 1)]
 
     def read(self, partition):
-        body = _load(self.fetcher)(partition.page_no, **self.params)
-        yield (partition.page_no, dt.datetime.now(dt.timezone.utc), body)
+        fetch = _load(self.fetcher)
+        for page_no in partition.pages:
+            body = fetch(page_no, **self.params)
+            yield (page_no, dt.datetime.now(dt.timezone.utc), body)
 
 
 class PagedApiSource(DataSource):
@@ -119,6 +125,10 @@ def read_pages(spark: SparkSession, fetcher: str, pages: int | None = None,
 
 
 def fetch_page_file(page_no: int, folder: str) -> str:
-    """A fetcher for pages served as files ``<folder>/<page_no>.json``."""
-    with open(os.path.join(folder, f"{page_no}.json"), encoding="utf-8") as handle:
-        return handle.read()
+    """A fetcher for pages served as files ``<folder>/<page_no>.json``.
+
+    ``folder`` is an absolute path or a URI, such as ``file:///pages``.
+    """
+    store, root = FileSystem.from_uri(folder)
+    with store.open_input_stream(f"{root}/{page_no}.json", compression=None) as handle:
+        return handle.read().decode("utf-8")
