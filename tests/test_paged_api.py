@@ -58,3 +58,12 @@ def test_records_missing_from_the_first_page_are_an_error(scratch):
     _serve(scratch, {1: '{"totalSize": 5, "records": []}'})
     with pytest.raises(ValueError, match="none of the 5 records"):
         count_pages("landfall.sources.paged_api:fetch_page_file", {"folder": scratch})
+
+
+def test_many_pages_share_partitions_in_a_folder_given_as_uri(spark, scratch):
+    # Made-up bodies for the test.
+    bodies = {n: f"body {n}" for n in range(1, 601)}
+    _serve(scratch, bodies)
+    pages = read_pages(spark, "landfall.sources.paged_api:fetch_page_file", 600, {"folder": f"file://{scratch}"})
+    assert pages.rdd.getNumPartitions() == 256
+    assert sorted((r.page_no, r.body) for r in pages.collect()) == sorted(bodies.items())
