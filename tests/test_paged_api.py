@@ -1,4 +1,4 @@
-"""The paged-API source fetches every page, one partition per page."""
+"""The paged-API source fetches every page, over many partitions."""
 
 import json
 import os
