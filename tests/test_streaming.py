@@ -99,3 +99,15 @@ def test_files_older_than_a_week_are_still_read(spark, scratch):
         os.utime(path, ((now - age).timestamp(),) * 2)
         pax_stream.ingest_landed_files(spark, landing, os.path.join(scratch, "ck"), targets, 10)
     assert sorted(r.pclass for r in pax_stream.ingested_rows(spark, targets).collect()) == [0, 1]
+
+
+def test_small_landed_files_share_tasks(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    for i in range(400):
+        # Made-up delivery for the test.
+        _land(landing, f"in/pax_{i}.csv", FIRST, ["pclass,Sex,TotalPassengers", f"{i},f,1"])
+    db = new_database(spark, "t_small_files")
+    targets = pax_stream.StreamTargets(f"{db}.pax", f"{db}.audit")
+    pax_stream.ingest_landed_files(spark, landing, os.path.join(scratch, "ck"), targets)
+    assert pax_stream.ingested_rows(spark, targets).count() == 400
+    assert len(spark.table(targets.passengers).inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
