@@ -6,6 +6,8 @@ import os
 from pyspark.sql import functions as F
 
 from landfall.session import new_database
+from landfall.plans import passengers
+from landfall.sources.files import OPEN_COST
 from landfall.streaming import passengers as pax_stream
 from landfall.streaming import tables as table_streams
 from landfall.streaming.files import delivery_path
@@ -111,3 +113,17 @@ def test_small_landed_files_share_tasks(spark, scratch):
     pax_stream.ingest_landed_files(spark, landing, os.path.join(scratch, "ck"), targets)
     assert pax_stream.ingested_rows(spark, targets).count() == 400
     assert len(spark.table(targets.passengers).inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_landed_folder_ingests_in_one_batch(spark, scratch):
+    landing = os.path.join(scratch, "land ing")
+    # Made-up deliveries for the test; one name holds characters that URIs escape.
+    for name, landed, lines in [*DELIVERIES, ("in/a b%41+é.csv", FIRST, ["pclass,Sex,TotalPassengers", "7,f,1"])]:
+        _land(landing, name, landed, lines)
+    db, before = new_database(spark, "t_folder"), spark.conf.get(OPEN_COST)
+    audit = passengers.ingest_landed_folder(spark, landing,
+                                            f"{db}.pax", f"{db}.rejects", f"{db}.audit", SECOND)
+    assert sorted((r.file_name, r.loaded, r.error) for r in audit.collect()) == [
+        ("in/a b%41+é.csv", 1, 0), ("in/a/pax_20240301.csv", 1, 0), ("in/a/pax_20240301.csv", 2, 0),
+        ("in/b/pax_20240302.csv", 2, 3), ("in/c/pax_20240303.csv", 0, 0)]
+    assert spark.table(f"{db}.pax").count() == 6 and spark.conf.get(OPEN_COST) == before
