@@ -13,6 +13,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.session import settings
+from landfall.sinks.tables import UNSORTED_WRITES
+
 #: Size that files are merged up to.
 FILE_BYTES = 128 << 20
 #: Partitions that are written in one job.
@@ -80,12 +83,13 @@ def compact_table(spark: SparkSession, table: str, file_bytes: int = FILE_BYTES)
             number = F.coalesce(*[F.when(_is_partition(p, columns), F.lit(i)) for i, p in enumerate(group)])
             wanted = F.element_at(F.array(*[F.lit(p["wanted"]) for p in group]), F.col("compact_part") + 1)
             block = F.xxhash64("_metadata.file_path") + F.expr(f"_metadata.row_index div {BLOCK_ROWS}")
-            (spark.table(table).where(number.isNotNull())
-             .select(*rest, number.alias("compact_part"), block.alias("compact_block"))
-             .withColumn("compact_file", F.pmod("compact_block", wanted))
-             .repartition(sum(p["wanted"] for p in group), "compact_part", "compact_file")
-             .select(*rest, "compact_part")
-             .write.option("maxRecordsPerFile", 0).partitionBy("compact_part").parquet(folder))
+            merged = (spark.table(table).where(number.isNotNull())
+                      .select(*rest, number.alias("compact_part"), block.alias("compact_block"))
+                      .withColumn("compact_file", F.pmod("compact_block", wanted))
+                      .repartition(sum(p["wanted"] for p in group), "compact_part", "compact_file")
+                      .select(*rest, "compact_part"))
+            with settings(spark, UNSORTED_WRITES):
+                merged.write.option("maxRecordsPerFile", 0).partitionBy("compact_part").parquet(folder)
             for i, partition in enumerate(group):
                 spark.sql(f"ALTER TABLE {table} {_spec(partition, columns)} "
                           f"SET LOCATION '{folder}/compact_part={i}'")
