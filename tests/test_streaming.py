@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.session import new_database
 from landfall.plans import passengers
-from landfall.sources.files import OPEN_COST
+from landfall.sources.files import OPEN_COST, number_by_block, raw_lines
 from landfall.streaming import passengers as pax_stream
 from landfall.streaming import tables as table_streams
 from landfall.streaming.files import delivery_path
@@ -127,3 +127,18 @@ def test_landed_folder_ingests_in_one_batch(spark, scratch):
         ("in/a b%41+é.csv", 1, 0), ("in/a/pax_20240301.csv", 1, 0), ("in/a/pax_20240301.csv", 2, 0),
         ("in/b/pax_20240302.csv", 2, 3), ("in/c/pax_20240303.csv", 0, 0)]
     assert spark.table(f"{db}.pax").count() == 6 and spark.conf.get(OPEN_COST) == before
+
+
+def test_file_names_are_worked_out_once_per_block(spark, scratch):
+    # Made-up file for the test: a thousand lines.
+    _land(scratch, "pax.csv", FIRST, [f"{i},f,1" for i in range(1000)])
+    seen = spark.sparkContext.accumulator(0)
+
+    def name(path):
+        seen.add(1)
+        return path.rpartition("/")[2]
+
+    text = raw_lines(spark.read.option("lineSep", "\n").format("text").load(scratch))
+    named = number_by_block(text, lambda files: files.withColumn("name", F.udf(name)("_path")))
+    assert named.select("name", "line_no").distinct().count() == 1000
+    assert seen.value < 10
