@@ -1,12 +1,14 @@
 """Structured Streaming jobs on files landed by the test itself."""
 
 import datetime as dt
+import gzip
 import os
 
 from pyspark.sql import functions as F
 
 from landfall.session import new_database
 from landfall.plans import passengers
+from landfall.sources import files as landed
 from landfall.sources.files import OPEN_COST, number_by_block, raw_lines
 from landfall.streaming import passengers as pax_stream
 from landfall.streaming import tables as table_streams
@@ -142,3 +144,28 @@ def test_file_names_are_worked_out_once_per_block(spark, scratch):
     named = number_by_block(text, lambda files: files.withColumn("name", F.udf(name)("_path")))
     assert named.select("name", "line_no").distinct().count() == 1000
     assert seen.value < 10
+
+
+def test_landed_files_are_numbered_whole_or_in_blocks(spark, scratch, monkeypatch):
+    # Made-up files for the test; one name holds wildcards, one file lacks its last newline, one is empty.
+    _land(scratch, "in/a[1]*+é.csv", FIRST, ["h", "", "1,f,1\r", ""])
+    with open(_land(scratch, "b.csv", FIRST, ["h"]), "a") as handle:
+        handle.write("last")
+    _land(scratch, "empty.csv", FIRST, [])
+    with gzip.open(_land(scratch, "c.csv.gz", FIRST, []), "wt") as handle:
+        handle.write("h\n2,m,2\n")
+    want = [("b.csv", 1, "h"), ("b.csv", 2, "last"), ("c.csv.gz", 1, "h"), ("c.csv.gz", 2, "2,m,2"),
+            ("in/a[1]*+é.csv", 1, "h"), ("in/a[1]*+é.csv", 2, ""), ("in/a[1]*+é.csv", 3, "1,f,1\r"),
+            ("in/a[1]*+é.csv", 4, "")]
+    for limit in (landed.WHOLE_FILE_BYTES, 1):
+        monkeypatch.setattr(landed, "WHOLE_FILE_BYTES", limit)
+        with landed.number_lines(landed.landed_files(spark.read, scratch), scratch) as lines:
+            assert sorted((r.file_name, r.line_no, r.line) for r in lines.collect()) == want
+
+
+def test_lines_of_small_landed_files_are_not_shuffled(spark, scratch, capsys):
+    # Made-up delivery for the test.
+    _land(scratch, "in/pax.csv", FIRST, ["pclass,Sex,TotalPassengers", "1,f,1"])
+    with landed.number_lines(landed.landed_files(spark.read, scratch), scratch) as lines:
+        lines.explain()
+    assert "Exchange" not in capsys.readouterr().out
