@@ -169,3 +169,18 @@ def test_lines_of_small_landed_files_are_not_shuffled(spark, scratch, capsys):
     with landed.number_lines(landed.landed_files(spark.read, scratch), scratch) as lines:
         lines.explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_large_landed_files_are_ingested_and_deleted(spark, scratch, monkeypatch):
+    landing = os.path.join(scratch, "landing")
+    # Made-up deliveries for the test: one too large to be read whole, one small.
+    _land(landing, "in/large.csv", FIRST, ["pclass,Sex,TotalPassengers", *(f"{i},f,1" for i in range(500))])
+    _land(landing, "in/small.csv", FIRST, ["pclass,Sex,TotalPassengers", "1,f,1"])
+    monkeypatch.setattr(landed, "WHOLE_FILE_BYTES", 1000)
+    db = new_database(spark, "t_large_files")
+    targets = pax_stream.StreamTargets(f"{db}.pax", f"{db}.audit")
+    pax_stream.ingest_landed_files(spark, landing, os.path.join(scratch, "ck"), targets, 10, "delete")
+    rows = pax_stream.ingested_rows(spark, targets)
+    assert sorted((r.file_name, r.line_no, r.pclass) for r in rows.collect()) == [
+        *(("in/large.csv", i + 2, i) for i in range(500)), ("in/small.csv", 2, 1)]
+    assert _files(landing) == []
