@@ -184,3 +184,14 @@ def test_large_landed_files_are_ingested_and_deleted(spark, scratch, monkeypatch
     assert sorted((r.file_name, r.line_no, r.pclass) for r in rows.collect()) == [
         *(("in/large.csv", i + 2, i) for i in range(500)), ("in/small.csv", 2, 1)]
     assert _files(landing) == []
+
+
+def test_restarted_stream_reads_only_what_landed_since(spark, scratch):
+    landing, checkpoint = os.path.join(scratch, "landing"), os.path.join(scratch, "ck")
+    db = new_database(spark, "t_restart")
+    targets = pax_stream.StreamTargets(f"{db}.pax", f"{db}.audit")
+    for i in range(2):
+        # Made-up delivery for the test.
+        _land(landing, f"in/pax_{i}.csv", FIRST, ["pclass,Sex,TotalPassengers", f"{i},f,1"])
+        pax_stream.ingest_landed_files(spark, landing, checkpoint, targets)
+    assert sorted((r.batch_id, r.pclass) for r in spark.table(targets.passengers).collect()) == [(0, 0), (1, 1)]
