iris_text_extract_recovery: parse each line of the old extracts once

Symptom: Recovering a table from dict lines parsed every file twice, once for the unreadable lines and once for the records.
Evidence: Two write stages each parsed all 1.2 million lines and took 58 and 59 task seconds; 4.8 million rows were read in all.
Fix: recover_table keeps the parsed rows on the executors' disks until both tables are written, then frees them.
Effect: at 1 GB of input CPU 2091 -> 1183 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 2.86 GB, longest task 57 -> 50 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 11893 -> 6876 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 28.00 -> 17.13 GB, longest task 82 -> 114 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1972 -> 1286 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 2.86 GB, longest task 53 -> 60 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -12,6 +12,7 @@ import datetime as dt
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,10 +69,17 @@ def read_dict_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 def recover_table(spark: SparkSession, path: str, schema: T.StructType, target: str,
                   quarantine_table: str) -> DataFrame:
-    """Append the records of dict lines to ``target`` and all other lines to ``quarantine_table``."""
-    rows = read_dict_lines(spark, path, schema)
-    append_table(rows.where("bad_line IS NOT NULL").select(F.col("bad_line").alias("line")), quarantine_table)
-    append_table(rows.where("bad_line IS NULL").drop("bad_line"), target)
+    """Append the records of dict lines to ``target`` and all other lines to ``quarantine_table``.
+
+    Parsing costs far more than writing, so the parsed rows are kept on the
+    executors' disks until both tables are written.
+    """
+    rows = read_dict_lines(spark, path, schema).persist(StorageLevel.DISK_ONLY)
+    try:
+        append_table(rows.where("bad_line IS NOT NULL").select(F.col("bad_line").alias("line")), quarantine_table)
+        append_table(rows.where("bad_line IS NULL").drop("bad_line"), target)
+    finally:
+        rows.unpersist()
     return spark.table(target)
 
 

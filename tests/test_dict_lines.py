@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.session import new_database
+from landfall.sources import dict_lines
 from landfall.sources.dict_lines import dict_line, recover_table
 
 SCHEMA = T.StructType([T.StructField(name, kind) for name, kind in [
@@ -28,3 +29,24 @@ def test_records_come_back_and_other_lines_are_kept_apart(spark, scratch):
             for r in records]
     assert sorted(map(tuple, shown), key=str) == sorted(want, key=str)
     assert sorted(r["line"] for r in spark.table(f"{db}.bad").collect()) == sorted(bad)
+
+
+def test_each_line_is_parsed_once(spark, scratch, monkeypatch):
+    # Made-up lines for the test: nulls, a repeated record and one that is cut off.
+    record = dict.fromkeys(SCHEMA.names)
+    lines = [dict_line(record), dict_line(record | {"id": 1}), dict_line(record | {"id": 1}), "{'id': 2"]
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(f"{scratch}/old.csv")
+    parsed, read = spark.sparkContext.accumulator(0), dict_lines.read_dict_lines
+
+    @F.udf("boolean")
+    def count(_):
+        parsed.add(1)
+        return True
+
+    monkeypatch.setattr(dict_lines, "read_dict_lines",
+                        lambda *args: read(*args).where(count.asNondeterministic()("bad_line")))
+    db = new_database(spark, "dict_lines_once")
+    got = recover_table(spark, f"{scratch}/old.csv", SCHEMA, f"{db}.rows", f"{db}.bad")
+    assert sorted(r["id"] or 0 for r in got.collect()) == [0, 1, 1]
+    assert [r["line"] for r in spark.table(f"{db}.bad").collect()] == ["{'id': 2"]
+    assert parsed.value == len(lines)
